@@ -69,7 +69,8 @@ def history_sql(rule: str, select: str, where: str = "TRUE") -> str:
     stop = "d = ''" if rule == "date" else "d = '' AND p = ''"
     return f"""
 WITH l AS (
-  SELECT r.run_id, r.page_num, r.row_idx, {cell_sql('r.cells', 3)} AS bd, {cell_sql('r.cells', 4)} AS bp,
+  SELECT r.run_id, r.page_num, r.row_idx, r.neighborhood, {cell_sql('r.cells', 1)} AS address,
+         {cell_sql('r.cells', 5)} AS parcel, {cell_sql('r.cells', 3)} AS bd, {cell_sql('r.cells', 4)} AS bp,
          CASE WHEN pn.detail_status = 'ok' THEN pn.detail_cells END AS dc
   FROM (SELECT DISTINCT ON (run_id, page_num, row_idx) * FROM row_captures
         WHERE row_idx >= 1 AND cells IS NOT NULL) r
@@ -77,16 +78,16 @@ WITH l AS (
     USING (run_id, page_num, row_idx)
 ),
 s AS (
-  SELECT run_id, page_num, row_idx, bd, bp, k, {cell_sql('dc', '8 + 2 * k')} AS d, {cell_sql('dc', '9 + 2 * k')} AS p
+  SELECT run_id, page_num, row_idx, neighborhood, address, parcel, bd, bp, k, {cell_sql('dc', '8 + 2 * k')} AS d, {cell_sql('dc', '9 + 2 * k')} AS p
   FROM (SELECT *, unnest(range(0, CAST(ceil(greatest(len(dc) - 8, 0) / 2.0) AS BIGINT) + 1)) AS k
         FROM l WHERE dc IS NOT NULL)
 ),
 st AS (SELECT run_id, page_num, row_idx, min(CASE WHEN {stop} THEN k END) AS stop_k FROM s GROUP BY ALL),
 deals AS (
-  SELECT run_id, page_num, row_idx, 0 AS deal_idx, bd AS deal_date, bp AS price,
+  SELECT run_id, page_num, row_idx, neighborhood, address, parcel, 0 AS deal_idx, bd AS deal_date, bp AS price,
          NULL AS date_from, NULL AS price_from FROM l
   UNION ALL
-  SELECT s.run_id, s.page_num, s.row_idx, CAST(s.k + 1 AS INTEGER),
+  SELECT s.run_id, s.page_num, s.row_idx, s.neighborhood, s.address, s.parcel, CAST(s.k + 1 AS INTEGER),
          CASE WHEN d = '' THEN bd ELSE d END, CASE WHEN p = '' THEN bp ELSE p END,
          CASE WHEN d = '' THEN 'listing' ELSE 'own' END, CASE WHEN p = '' THEN 'listing' ELSE 'own' END
   FROM s JOIN st USING (run_id, page_num, row_idx) WHERE s.k < st.stop_k
