@@ -126,16 +126,16 @@ class IngestStream:
             cands = cells_candidates(select_runs(runs, None, mode=None, storage="cells"), pages, rows, panels)
             firsts = first_wins(cands)
             seen = self.seen(batch_id)
-            new = firsts if seen is None else anti_join_seen(firsts, seen)
-            (new.select(*INGEST_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
-                .write.partitionBy("batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            new = (firsts if seen is None else anti_join_seen(firsts, seen)).select(*INGEST_COLUMNS).withColumn(
+                "batch_id", F.lit(batch_id).cast("long")
+            ).persist()
+            (new.write.partitionBy("batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .parquet(self.deals_path))
-            mine = self.spark.read.parquet(self.deals_path).filter(F.col("batch_id") == batch_id)
             day = F.date_from_unix_date(F.floor(F.unix_micros("started_at") / 86_400_000_000).cast("int"))
-            (mine.groupBy("neighborhood", day.alias("day")).agg(F.count(F.lit(1)).alias("new_deals"))
-                .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            (new.groupBy("batch_id", "neighborhood", day.alias("day")).agg(F.count(F.lit(1)).alias("new_deals"))
                 .write.partitionBy("batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .parquet(self.daily_path))
+            new.unpersist()
         finally:
             batch.unpersist()
 
