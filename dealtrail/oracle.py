@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference SQL used to test the jobs.
+"""Shared pieces of the DuckDB SQL used to test the jobs.
 
 DuckDB's regular expressions are RE2, whose ``\\s`` is ASCII only, so the Unicode white-space set
 of :data:`dealtrail.functions.cells.STRIP_PATTERN` is spelled out here.

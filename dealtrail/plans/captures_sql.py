@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the jobs over captured rows and panels."""
+"""DuckDB SQL for the jobs over captured rows and panels."""
 
 from __future__ import annotations
 

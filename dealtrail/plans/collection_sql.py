@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the collection jobs, over the stored tables as views."""
+"""DuckDB SQL for the collection jobs, over the stored tables as views."""
 
 from __future__ import annotations
 

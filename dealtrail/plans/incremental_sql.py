@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the incremental jobs."""
+"""DuckDB SQL for the incremental jobs."""
 
 from __future__ import annotations
 

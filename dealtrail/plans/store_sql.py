@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the deal-store jobs."""
+"""DuckDB SQL for the deal-store jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the page jobs."""
+"""DuckDB SQL for the page jobs."""
 
 from __future__ import annotations
 

@@ -25,7 +25,7 @@ def source_locator_job(spark: SparkSession, folder: str) -> DataFrame:
     return source_locator(read_table(spark, folder, "areas"))
 
 
-# DuckDB reference SQL of the work list.
+# DuckDB SQL of the work list.
 SOURCE_LOCATOR_SQL = """
 SELECT area_id, area_name, 'https://registry.example/?view=neighborhood&id=' || area_id || '&page=deals' AS url,
        city || ' ' || area_name AS search_text

@@ -30,7 +30,8 @@ def write_snapshots(deals: DataFrame, path: str, version: int, ts: datetime,
     """Write every neighborhood's deals as snapshot ``version`` at ``ts``; return the manifest.
 
     Manifest: neighborhood, version, file_name, record_count, hash_count (distinct non-null
-    fingerprints). Existing snapshots of other versions are kept.
+    fingerprints). Snapshots are only added, never rewritten; a version and time already written
+    must not be written again.
     """
     pos = ordinal_within(deals, ["neighborhood"], order, name="_ord")
     rows = pos.select(
@@ -40,7 +41,7 @@ def write_snapshots(deals: DataFrame, path: str, version: int, ts: datetime,
         *[F.col(f).alias(HEBREW_HEADERS[f]) for f in RECORD_FIELDS],
     )
     (rows.repartitionByRange("file_name", "pos").sortWithinPartitions("file_name", "pos")
-        .write.partitionBy("file_name").mode("overwrite").option("partitionOverwriteMode", "dynamic").json(path))
+        .write.partitionBy("file_name").mode("append").json(path))
     written = read_snapshots(deals.sparkSession, path)
     mine = F.col("snapshot_num") == version
     return written.filter(mine & (F.col("snapshot_ts") == F.lit(ts.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))).groupBy(

@@ -6,9 +6,11 @@ collection plan over its runs (page walk, history, first-wins), drops deals whos
 table already holds, and appends the rest to ``deals/batch_id=<id>``.
 
 ``foreachBatch`` is at-least-once: after a stop, Spark replays the last uncommitted batch with the
-same id and the same files. The batch's partition is overwritten (dynamic partition overwrite)
-and left out of the seen set while it is recomputed, so a replay writes the same rows again and
-adds nothing. Committed batches are never rewritten. A micro-batch is the unit of commit; with
+same id and the same files. Every attempt of a batch appends its rows under its own
+``attempt=<id>`` folder and, once written, appends a marker to ``commits``; readers use the
+newest marked attempt of each batch and ignore unmarked ones, and a batch leaves itself out of
+the seen set while it is recomputed. A replay therefore produces the same rows, adds nothing,
+and no file is ever rewritten or removed. A micro-batch is the unit of commit; with
 ``max_files_per_trigger`` files of whole runs per batch, at most one batch is recomputed after a
 failure and nothing is lost.
 
@@ -17,6 +19,9 @@ Runs must arrive in start order: first-wins across batches keeps the deal of the
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,34 +113,46 @@ class IngestStream:
         self.source_dir = source_dir
         self.deals_path = f"{out_dir.rstrip('/')}/deals"
         self.daily_path = f"{out_dir.rstrip('/')}/daily"
+        self.commits_path = f"{out_dir.rstrip('/')}/commits"
         self.checkpoint = f"{out_dir.rstrip('/')}/_checkpoint"
         self.max_files = max_files_per_trigger
 
-    def seen(self, batch_id: int) -> DataFrame | None:
-        """Fingerprints committed by other batches."""
+    def _committed(self, path: str) -> DataFrame | None:
+        """Rows of ``path`` from the newest marked attempt of each batch."""
         try:
-            t = self.spark.read.parquet(self.deals_path)
+            marks = self.spark.read.parquet(self.commits_path)
+            table = self.spark.read.parquet(path)
         except AnalysisException:
-            return None  # no batch has committed rows yet
-        return t.filter(F.col("batch_id") != batch_id).select("neighborhood", "record_hash")
+            return None  # nothing committed yet
+        latest = marks.groupBy("batch_id").agg(F.max(F.struct("finished_at", "attempt")).alias("_m")).select(
+            "batch_id", F.col("_m.attempt").alias("attempt")
+        )
+        return table.join(latest, ["batch_id", "attempt"], "left_semi")
+
+    def seen(self, batch_id: int) -> DataFrame | None:
+        """Fingerprints committed by other batches."""
+        t = self._committed(self.deals_path)
+        return None if t is None else t.filter(F.col("batch_id") != batch_id).select("neighborhood", "record_hash")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
         batch = batch.persist()
         try:
             runs, pages, rows, panels = split_bundle(batch)
             cands = cells_candidates(select_runs(runs, None, mode=None, storage="cells"), pages, rows, panels)
             firsts = first_wins(cands)
             seen = self.seen(batch_id)
-            new = (firsts if seen is None else anti_join_seen(firsts, seen)).select(*INGEST_COLUMNS).withColumn(
-                "batch_id", F.lit(batch_id).cast("long")
-            ).persist()
-            (new.write.partitionBy("batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .parquet(self.deals_path))
+            tag = [F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt")]
+            new = (firsts if seen is None else anti_join_seen(firsts, seen)).select(*INGEST_COLUMNS, *tag).persist()
+            new.write.partitionBy("batch_id", "attempt").mode("append").parquet(self.deals_path)
             day = F.date_from_unix_date(F.floor(F.unix_micros("started_at") / 86_400_000_000).cast("int"))
-            (new.groupBy("batch_id", "neighborhood", day.alias("day")).agg(F.count(F.lit(1)).alias("new_deals"))
-                .write.partitionBy("batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .parquet(self.daily_path))
+            (new.groupBy("batch_id", "attempt", "neighborhood", day.alias("day"))
+                .agg(F.count(F.lit(1)).alias("new_deals"))
+                .write.partitionBy("batch_id", "attempt").mode("append").parquet(self.daily_path))
             new.unpersist()
+            mark = [(batch_id, attempt, datetime.now(timezone.utc).replace(tzinfo=None))]
+            self.spark.createDataFrame(mark, "batch_id long, attempt string, finished_at timestamp_ntz").coalesce(
+                1).write.mode("append").parquet(self.commits_path)
         finally:
             batch.unpersist()
 
@@ -159,12 +176,12 @@ class IngestStream:
             q.stop()
 
     def deals(self) -> DataFrame:
-        """The appended deal table."""
-        return self.spark.read.parquet(self.deals_path).drop("batch_id")
+        """The appended deal table (committed attempts only)."""
+        return self._committed(self.deals_path).drop("batch_id", "attempt")
 
     def daily(self) -> DataFrame:
         """New deals per neighborhood and capture day (UTC date of the run's start)."""
-        return self.spark.read.parquet(self.daily_path).groupBy("neighborhood", "day").agg(
+        return self._committed(self.daily_path).groupBy("neighborhood", "day").agg(
             F.sum("new_deals").cast("bigint").alias("new_deals")
         ).filter(F.col("new_deals") > 0)
 

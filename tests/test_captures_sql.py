@@ -1,4 +1,4 @@
-"""Each job over captured rows, panels and pages equals its DuckDB reference SQL."""
+"""Each job over captured rows, panels and pages equals its DuckDB SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Each deal-store job equals its DuckDB reference SQL."""
+"""Each deal-store job equals its DuckDB SQL."""
 
 import pytest
 
