@@ -82,3 +82,18 @@ def test_snapshot_build_restores_rows(spark, sf01, tmp_path):
 
 def test_source_locator(spark, sf01):
     assert_same_rows(worklist.source_locator_job(spark, sf01), duck(sf01), worklist.SOURCE_LOCATOR_SQL)
+
+
+def test_publish_collection_writes_every_output(spark, sf01, tmp_path):
+    out = str(tmp_path / "collect")
+    deals = publish.publish_collection(spark, sf01, "id", out)
+    n = deals.count()
+    assert n > 0
+    csv = read_by_neighborhood(spark, f"{out}/csv")
+    assert csv.count() == n
+    audit = spark.read.parquet(f"{out}/audit").collect()
+    assert sum(r.deals for r in audit) == n
+    assert all(r.candidates == r.deals + r.duplicates for r in audit)
+    rejects = spark.read.parquet(f"{out}/rejects")
+    assert set(r.reason for r in rejects.select("reason").distinct().collect()) <= {"error", "no_arrow"}
+    assert restore_written(spark, f"{out}/snapshots").count() == n
