@@ -26,7 +26,7 @@ def snapshot_file_name(neighborhood, ts: datetime, version: int):
 
 
 def write_snapshots(deals: DataFrame, path: str, version: int, ts: datetime,
-                    order: list[str] = ARRIVAL_ORDER) -> DataFrame:
+                    order: list[str] = ARRIVAL_ORDER, fields: list[str] = RECORD_FIELDS) -> DataFrame:
     """Write every neighborhood's deals as snapshot ``version`` at ``ts``; return the manifest.
 
     Manifest: neighborhood, version, file_name, record_count, hash_count (distinct non-null
@@ -38,7 +38,7 @@ def write_snapshots(deals: DataFrame, path: str, version: int, ts: datetime,
         snapshot_file_name(F.col("neighborhood"), ts, version).alias("file_name"),
         (F.col("_ord") - 1).alias("pos"),
         "record_hash",
-        *[F.col(f).alias(HEBREW_HEADERS[f]) for f in RECORD_FIELDS],
+        *[F.col(f).alias(HEBREW_HEADERS[f]) for f in fields],
     )
     (rows.repartitionByRange("file_name", "pos").sortWithinPartitions("file_name", "pos")
         .write.partitionBy("file_name").mode("append").json(path))
