@@ -176,3 +176,10 @@ def cross_neighborhood_duplicates_job(spark: SparkSession, folder: str) -> DataF
         .agg(F.count(F.lit(1)).alias("n_neighborhoods"), F.sum("_n").alias("rows"))
         .filter(F.col("n_neighborhoods") >= 2)
     )
+
+
+def folder_table(files: DataFrame, folder: str, columns: list[str]) -> DataFrame:
+    """One folder's combined rows as a wide table with ``columns`` (the neighborhood column last)."""
+    rows = combine_exports(files).filter(F.col("folder") == folder)
+    data = [F.col("fields")[c].alias(c) for c in columns if c != NEIGHBORHOOD_HEADER]
+    return rows.select("file_name", "line_no", *data, F.col("neighborhood").alias(NEIGHBORHOOD_HEADER))

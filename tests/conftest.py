@@ -54,6 +54,15 @@ def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request) -> str:
+    """The sf0.01 tables, then the small copy with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} tables are not present")
+    return path
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB connection with every stored table of ``folder`` as a view."""
     con = duckdb.connect()

@@ -28,6 +28,6 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_sql(spark, sf01, name):
+def test_job_matches_sql(spark, tables, name):
     job, sql = CASES[name]
-    assert_same_rows(job(spark, sf01), duck(sf01), sql)
+    assert_same_rows(job(spark, tables), duck(tables), sql)

@@ -90,3 +90,24 @@ def test_infer_types(spark, sf01, parsed):
             t = "string"
         want[(col, t, len(vals))] += 1
     assert rows_of_spark(exports.infer_types_job(spark, sf01)) == want
+
+
+def test_union_by_name_aligns_and_keeps_duplicates(spark):
+    from dealtrail.operators.sets import union_by_name
+
+    a = spark.createDataFrame([("1", "x")], "a string, b string")
+    b = spark.createDataFrame([("y", "1"), ("y", "1")], "b string, a string")
+    c = spark.createDataFrame([("z",)], "c string")
+    got = Counter(tuple(r) for r in union_by_name([a, b, c]).select("a", "b", "c").collect())
+    assert got == Counter([("1", "x", None), ("1", "y", None), ("1", "y", None), (None, None, "z")])
+
+
+def test_typed_combined_follows_inferred_types(spark, sf01):
+    types = {r.column_name: r.inferred_type for r in exports.infer_types_job(spark, sf01).collect()}
+    from dealtrail.sources.tables import read_table
+
+    typed = exports.typed_combined(read_table(spark, sf01, "export_files")).limit(200).collect()
+    assert typed
+    for r in typed:
+        for name, kind in (("longs", "long"), ("doubles", "double"), ("strings", "string")):
+            assert all(types[k] == kind for k in (r[name] or {}))
