@@ -102,9 +102,14 @@ def cells_candidates(
     row_captures: DataFrame,
     panel_captures: DataFrame,
     max_pages: int = MAX_PAGES,
+    kept: DataFrame | None = None,
 ) -> DataFrame:
-    """Every deal a collection over stored cell runs produces, before dedup."""
-    kept = kept_cells_pages(runs, page_captures, row_captures, max_pages)
+    """Every deal a collection over stored cell runs produces, before dedup.
+
+    ``kept`` may pass in the walk's kept pages when the caller already computed them.
+    """
+    if kept is None:
+        kept = kept_cells_pages(runs, page_captures, row_captures, max_pages)
     rows = distinct_rows(
         require_expandable(row_captures.join(kept, ["run_id", "page_num"], "left_semi"))
     ).select(*ROW_KEY, "cells")
