@@ -134,3 +134,21 @@ FROM (SELECT *, lag(sale_date) OVER w AS pd, lag(price_ils) OVER w AS pp
       FROM ({PROPERTY_SALE_HISTORY_SQL})
       WINDOW w AS (PARTITION BY neighborhood, address, parcel ORDER BY seq))
 WHERE pd IS NOT NULL AND pd <> sale_date"""
+
+SALE_FREQUENCY_SQL = f"""
+SELECT neighborhood, CAST(sales AS INTEGER) AS sales, count(*) AS properties
+FROM (SELECT neighborhood, address, parcel, count(*) AS sales FROM {_SALES} GROUP BY ALL)
+GROUP BY ALL"""
+
+PPSQM_BY_TYPE_YEAR_SQL = f"""
+SELECT neighborhood, property_type, CAST(year AS INTEGER) AS year, count(*) AS deals,
+       quantile_disc(ppsqm, 0.5) AS median_ppsqm
+FROM (SELECT neighborhood, {strip_sql('property_type')} AS property_type, year, price_ils / area AS ppsqm
+      FROM {_PRICED} WHERE area > 0)
+GROUP BY ALL"""
+
+CAPTURE_FRESHNESS_SQL = """
+SELECT a.area_name AS neighborhood, count(r.run_id) AS runs, count(r.run_id) FILTER (WHERE r.first_load_ok) AS ok_runs,
+       min(r.started_at), max(r.started_at), max(r.started_at) FILTER (WHERE r.first_load_ok)
+FROM areas a LEFT JOIN capture_runs r ON r.neighborhood = a.area_name
+WHERE a.in_work_list GROUP BY a.area_name"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from dealtrail.plans import store, store_sql
+from dealtrail.plans import market, store, store_sql
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
@@ -20,6 +20,9 @@ CASES = {
     "hash_collisions": (store.hash_collisions_job, store_sql.HASH_COLLISIONS_SQL),
     "property_sale_history": (store.property_sale_history_job, store_sql.PROPERTY_SALE_HISTORY_SQL),
     "repeat_sales_pairs": (store.repeat_sales_pairs_job, store_sql.REPEAT_SALES_PAIRS_SQL),
+    "sale_frequency": (market.sale_frequency_job, store_sql.SALE_FREQUENCY_SQL),
+    "ppsqm_by_type_year": (market.ppsqm_by_type_year_job, store_sql.PPSQM_BY_TYPE_YEAR_SQL),
+    "capture_freshness": (market.capture_freshness_job, store_sql.CAPTURE_FRESHNESS_SQL),
 }
 
 
