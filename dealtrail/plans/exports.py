@@ -153,7 +153,7 @@ def typed_combined(files: DataFrame) -> DataFrame:
     types = infer_types(files).select("column_name", "inferred_type")
     rows = combine_exports(files)
     cells = rows.select("folder", "file_path", "line_no", "neighborhood", F.explode("fields").alias("column_name", "value"))
-    typed = cells.join(F.broadcast(types), "column_name").withColumn(
+    typed = cells.join(types, "column_name").withColumn(
         "value", F.when(F.col("value") != "", F.col("value"))
     )
     return typed.groupBy("folder", "file_path", "line_no", "neighborhood").agg(
