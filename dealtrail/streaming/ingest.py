@@ -62,6 +62,17 @@ PANEL_COLUMNS = ["neighborhood", "run_id", "page_num", "row_idx", "detail_cells"
 INGEST_COLUMNS = ["neighborhood", "record_hash", "deal_date", "price", "run_id", "page_num", "row_idx",
                   "deal_idx", "started_at"]
 
+# Tables of the stream, read with their schemas so partition values keep their types.
+DEALS_SCHEMA = StructType([
+    StructField("record_hash", StringType()), StructField("deal_date", StringType()),
+    StructField("price", StringType()), StructField("run_id", LongType()), StructField("page_num", IntegerType()),
+    StructField("row_idx", IntegerType()), StructField("deal_idx", IntegerType()),
+    StructField("started_at", TimestampType()), StructField("neighborhood", StringType()),
+    StructField("batch_id", LongType()), StructField("attempt", StringType()),
+])
+DAILY_SCHEMA = "neighborhood string, day date, new_deals long, batch_id long, attempt string"
+COMMITS_SCHEMA = "batch_id long, attempt string, finished_at timestamp_ntz"
+
 
 def _as_bundle(df: DataFrame, kind: str) -> DataFrame:
     cols = set(df.columns)
@@ -117,11 +128,11 @@ class IngestStream:
         self.checkpoint = f"{out_dir.rstrip('/')}/_checkpoint"
         self.max_files = max_files_per_trigger
 
-    def _committed(self, path: str) -> DataFrame | None:
+    def _committed(self, path: str, schema) -> DataFrame | None:
         """Rows of ``path`` from the newest marked attempt of each batch."""
         try:
-            marks = self.spark.read.parquet(self.commits_path)
-            table = self.spark.read.parquet(path)
+            marks = self.spark.read.schema(COMMITS_SCHEMA).parquet(self.commits_path)
+            table = self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
             return None  # nothing committed yet
         latest = marks.groupBy("batch_id").agg(F.max(F.struct("finished_at", "attempt")).alias("_m")).select(
@@ -129,29 +140,39 @@ class IngestStream:
         )
         return table.join(latest, ["batch_id", "attempt"], "left_semi")
 
-    def seen(self, batch_id: int) -> DataFrame | None:
-        """Fingerprints committed by other batches."""
-        t = self._committed(self.deals_path)
-        return None if t is None else t.filter(F.col("batch_id") != batch_id).select("neighborhood", "record_hash")
+    def seen(self, batch_id: int, neighborhoods: list[str]) -> DataFrame | None:
+        """Fingerprints committed by other batches for ``neighborhoods``.
+
+        The deal table is partitioned by neighborhood, so only the folders of the batch's
+        neighborhoods are read.
+        """
+        t = self._committed(self.deals_path, DEALS_SCHEMA)
+        if t is None:
+            return None
+        return t.filter(F.col("neighborhood").isin(neighborhoods) & (F.col("batch_id") != batch_id)).select(
+            "neighborhood", "record_hash"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
+        attempt = "a" + uuid.uuid4().hex
         batch = batch.persist()
         try:
             runs, pages, rows, panels = split_bundle(batch)
             cands = cells_candidates(select_runs(runs, None, mode=None, storage="cells"), pages, rows, panels)
             firsts = first_wins(cands)
-            seen = self.seen(batch_id)
+            # One row per neighborhood of the batch: bounded by the neighborhood dimension.
+            names = [r.neighborhood for r in runs.select("neighborhood").distinct().collect()]
+            seen = self.seen(batch_id, names)
             tag = [F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt")]
             new = (firsts if seen is None else anti_join_seen(firsts, seen)).select(*INGEST_COLUMNS, *tag).persist()
-            new.write.partitionBy("batch_id", "attempt").mode("append").parquet(self.deals_path)
+            new.write.partitionBy("neighborhood", "batch_id", "attempt").mode("append").parquet(self.deals_path)
             day = F.date_from_unix_date(F.floor(F.unix_micros("started_at") / 86_400_000_000).cast("int"))
             (new.groupBy("batch_id", "attempt", "neighborhood", day.alias("day"))
                 .agg(F.count(F.lit(1)).alias("new_deals"))
                 .write.partitionBy("batch_id", "attempt").mode("append").parquet(self.daily_path))
             new.unpersist()
             mark = [(batch_id, attempt, datetime.now(timezone.utc).replace(tzinfo=None))]
-            self.spark.createDataFrame(mark, "batch_id long, attempt string, finished_at timestamp_ntz").coalesce(
+            self.spark.createDataFrame(mark, COMMITS_SCHEMA).coalesce(
                 1).write.mode("append").parquet(self.commits_path)
         finally:
             batch.unpersist()
@@ -177,11 +198,11 @@ class IngestStream:
 
     def deals(self) -> DataFrame:
         """The appended deal table (committed attempts only)."""
-        return self._committed(self.deals_path).drop("batch_id", "attempt")
+        return self._committed(self.deals_path, DEALS_SCHEMA).drop("batch_id", "attempt").select(*INGEST_COLUMNS)
 
     def daily(self) -> DataFrame:
         """New deals per neighborhood and capture day (UTC date of the run's start)."""
-        return self._committed(self.daily_path).groupBy("neighborhood", "day").agg(
+        return self._committed(self.daily_path, DAILY_SCHEMA).groupBy("neighborhood", "day").agg(
             F.sum("new_deals").cast("bigint").alias("new_deals")
         ).filter(F.col("new_deals") > 0)
 
