@@ -15,7 +15,7 @@ _NAMES = f"""(SELECT file_name, body,
   FROM snapshot_files)"""
 
 _PARSED = f"""(SELECT *, ts IS NOT NULL AND n IS NOT NULL AS name_ok,
-    coalesce(json_valid(body), false) AND json_type(body) IN ('ARRAY', 'OBJECT') AS usable
+    coalesce(json_valid(body) AND try(json_type(body)) IN ('ARRAY', 'OBJECT'), false) AS usable
   FROM {_NAMES})"""
 
 SNAPSHOT_NAME_SQL = f"""
@@ -56,3 +56,38 @@ SELECT DISTINCT neighborhood, record_hash FROM (
   SELECT nb, {hash_sql(_key('rec', 'כתובת'), _key('rec', 'תאריך עסקה'), _key('rec', 'מחיר'), _key('rec', 'גוש/חלקה/תת-חלקה'))}
   FROM (SELECT nb, unnest(recs) AS rec FROM {_RECORDS} WHERE form = 'ARRAY' AND len(recs) > 0)
 ) WHERE record_hash IS NOT NULL"""
+
+SNAPSHOT_STORE_RECONCILE_SQL = f"""
+WITH s AS ({SEEN_SET_SQL}),
+t AS (SELECT DISTINCT neighborhood, coalesce(record_hash, {hash_sql()}) AS record_hash FROM deal_store),
+b AS (SELECT coalesce(s.neighborhood, t.neighborhood) AS neighborhood, s.record_hash AS sh, t.record_hash AS th
+      FROM s FULL OUTER JOIN t ON s.neighborhood = t.neighborhood AND s.record_hash = t.record_hash)
+SELECT neighborhood, count(*) FILTER (WHERE th IS NULL) AS only_snapshot,
+       count(*) FILTER (WHERE sh IS NULL) AS only_store, count(*) FILTER (WHERE sh IS NOT NULL AND th IS NOT NULL) AS both
+FROM b GROUP BY neighborhood"""
+
+# try() turns a JSON error into NULL; the planner may evaluate these before the usable filter.
+_USABLE = f"""(SELECT file_name, name_ok, try(json_type(body)) AS form,
+    CASE WHEN try(json_type(body)) = 'ARRAY' THEN try(CAST(body AS JSON[]))
+         ELSE coalesce(try(CAST(json_extract(body, '$.data') AS JSON[])), []) END AS recs,
+    CASE WHEN try(json_type(body)) = 'OBJECT' THEN try(json_extract(body, '$.seen_hashes')) END AS seen
+  FROM (SELECT * FROM {_PARSED} WHERE usable))"""
+
+SNAPSHOT_SCAN_SQL = f"""
+SELECT file_name, CASE WHEN form = 'ARRAY' THEN 'list' ELSE 'object' END AS format, CAST(pos AS INTEGER) AS pos,
+       json_transform(rec, '"MAP(VARCHAR, VARCHAR)"') AS record, len(recs) AS record_count,
+       CASE WHEN form = 'OBJECT' AND seen IS NOT NULL THEN json_array_length(seen) END AS seen_count
+FROM (SELECT *, unnest(recs) AS rec, unnest(range(0, len(recs))) AS pos FROM {_USABLE} WHERE len(recs) > 0)
+UNION ALL
+SELECT file_name, 'bad', NULL, NULL, NULL, NULL FROM {_PARSED} WHERE NOT usable"""
+
+SNAPSHOT_HEALTH_SQL = f"""
+SELECT file_name,
+       CASE WHEN NOT name_ok THEN 'bad_name' WHEN form = 'ARRAY' THEN 'list'
+            WHEN seen IS NULL THEN 'no_hashes' ELSE 'ok' END AS state,
+       len(recs) AS records,
+       len(recs) - len(list_distinct(list_transform(recs, lambda r: CAST(r AS VARCHAR)))) AS duplicate_records
+FROM {_USABLE}
+UNION ALL
+SELECT file_name, CASE WHEN NOT name_ok THEN 'bad_name' ELSE 'unreadable' END, NULL, NULL
+FROM {_PARSED} WHERE NOT usable"""
