@@ -95,3 +95,42 @@ SELECT p.run_id, p.prev_run_id,
   (SELECT count(*) FROM s a WHERE a.run_id = p.prev_run_id
      AND NOT EXISTS (SELECT 1 FROM s b WHERE b.run_id = p.run_id AND b.record_hash = a.record_hash)) AS dropped
 FROM p"""
+
+
+def _resume_sql() -> str:
+    from dealtrail.plans.snapshots_sql import _RECORDS, _key
+
+    keys = [_key("rec", h) for h in ("כתובת", "תאריך עסקה", "מחיר", "גוש/חלקה/תת-חלקה")]
+    return f"""WITH {collection_candidates_sql(f"r.mode = 'id' AND {_LISTED}")},
+picked AS (SELECT * FROM {_RECORDS} WHERE nb IN (SELECT area_name FROM areas WHERE in_work_list)),
+recs AS (SELECT nb, form, seen, unnest(recs) AS rec, unnest(range(0, len(recs))) AS pos FROM picked WHERE len(recs) > 0),
+restored AS (
+  SELECT nb AS neighborhood, {hash_sql(*keys)} AS record_hash, 'snapshot' AS source,
+         {keys[0]} AS address, {keys[1]} AS deal_date, {keys[2]} AS price, {keys[3]} AS parcel,
+         0 AS src, pos AS o1, NULL::TIMESTAMPTZ AS o2, NULL::BIGINT AS o3, NULL::BIGINT AS o4, NULL::BIGINT AS o5, NULL::BIGINT AS o6
+  FROM recs
+),
+seen AS (
+  SELECT nb AS neighborhood, unnest(CAST(seen AS VARCHAR[])) AS record_hash FROM picked WHERE form = 'OBJECT' AND seen IS NOT NULL
+  UNION
+  SELECT nb, {hash_sql(*keys)} FROM recs WHERE seen IS NULL
+),
+fresh AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY neighborhood, record_hash
+                 ORDER BY started_at, run_id, page_num, row_idx, deal_idx) AS rn
+                 FROM cands c WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.neighborhood = c.neighborhood
+                                                AND s.record_hash = c.record_hash))
+  WHERE rn = 1
+),
+captured AS (
+  SELECT neighborhood, record_hash, 'capture' AS source, address, deal_date, price, parcel,
+         1, NULL::BIGINT, started_at, run_id, page_num, row_idx, deal_idx FROM fresh
+),
+u AS (SELECT * FROM restored UNION ALL SELECT * FROM captured)
+SELECT neighborhood, record_hash, source, address, deal_date, price, parcel FROM (
+  SELECT *, row_number() OVER (PARTITION BY neighborhood, address, deal_date, price, parcel
+                               ORDER BY src, o1, o2, o3, o4, o5, o6) AS rk FROM u)
+WHERE rk = 1"""
+
+
+RESUME_COLLECTION_SQL = _resume_sql()
