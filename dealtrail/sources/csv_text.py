@@ -73,6 +73,7 @@ def unique_names(header: Column) -> Column:
 def csv_rows(files: DataFrame) -> DataFrame:
     """One row per data record: ``file_path``, ``folder``, ``file_name``, ``line_no`` from 1 and
     ``fields``, a map from header name to text; a field missing from a short record is ``""``.
+    Header-only files give no rows (their headers come from :func:`csv_headers`).
 
     The header travels with its file's records, so no join or shuffle is needed.
     """
