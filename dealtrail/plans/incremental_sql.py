@@ -61,7 +61,7 @@ per AS (
          (SELECT count(*) FROM won k WHERE k.neighborhood = a.area_name) AS deals
   FROM areas a WHERE a.in_work_list
 )
-SELECT * FROM per UNION ALL SELECT NULL, NULL, sum(deals) FROM per"""
+SELECT * FROM per UNION ALL SELECT NULL, NULL, CAST(sum(deals) AS BIGINT) FROM per"""
 
 HISTORY_COPY_WINNERS_SQL = f"""WITH {collection_candidates_sql(f"r.mode = 'id' AND {_LISTED}")},
 won AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY neighborhood, record_hash

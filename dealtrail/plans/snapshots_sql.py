@@ -19,7 +19,8 @@ _PARSED = f"""(SELECT *, ts IS NOT NULL AND n IS NOT NULL AS name_ok,
   FROM {_NAMES})"""
 
 SNAPSHOT_NAME_SQL = f"""
-SELECT file_name, CASE WHEN name_ok THEN nb END, CASE WHEN name_ok THEN ts END, CASE WHEN name_ok THEN n END, name_ok
+SELECT file_name, CASE WHEN name_ok THEN nb END AS neighborhood, CASE WHEN name_ok THEN ts END AS snapshot_ts,
+       CASE WHEN name_ok THEN n END AS snapshot_num, name_ok AS ok
 FROM {_PARSED}"""
 
 _PICKS = f"""(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY nb ORDER BY ts DESC, n DESC) AS rn
@@ -76,7 +77,7 @@ _USABLE = f"""(SELECT file_name, name_ok, try(json_type(body)) AS form,
 SNAPSHOT_SCAN_SQL = f"""
 SELECT file_name, CASE WHEN form = 'ARRAY' THEN 'list' ELSE 'object' END AS format, CAST(pos AS INTEGER) AS pos,
        json_transform(rec, '"MAP(VARCHAR, VARCHAR)"') AS record, len(recs) AS record_count,
-       CASE WHEN form = 'OBJECT' AND seen IS NOT NULL THEN json_array_length(seen) END AS seen_count
+       CAST(CASE WHEN form = 'OBJECT' AND seen IS NOT NULL THEN json_array_length(seen) END AS BIGINT) AS seen_count
 FROM (SELECT *, unnest(recs) AS rec, unnest(range(0, len(recs))) AS pos FROM {_USABLE} WHERE len(recs) > 0)
 UNION ALL
 SELECT file_name, 'bad', NULL, NULL, NULL, NULL FROM {_PARSED} WHERE NOT usable"""

@@ -149,6 +149,7 @@ GROUP BY ALL"""
 
 CAPTURE_FRESHNESS_SQL = """
 SELECT a.area_name AS neighborhood, count(r.run_id) AS runs, count(r.run_id) FILTER (WHERE r.first_load_ok) AS ok_runs,
-       min(r.started_at), max(r.started_at), max(r.started_at) FILTER (WHERE r.first_load_ok)
+       min(r.started_at) AS first_started, max(r.started_at) AS last_started,
+       max(r.started_at) FILTER (WHERE r.first_load_ok) AS last_ok_started
 FROM areas a LEFT JOIN capture_runs r ON r.neighborhood = a.area_name
 WHERE a.in_work_list GROUP BY a.area_name"""
