@@ -25,3 +25,33 @@ def test_partition_count_does_not_change_results(spark, tables, partitions, job)
     partitions(61)
     many = rows_of_spark(job(spark, tables))
     assert few == many
+
+
+def test_ordinal_exact_when_one_group_holds_every_row(spark):
+    from dealtrail.operators.ordering import ordinal_within
+
+    n = 20000
+    df = spark.range(n).selectExpr("'hot' AS g", "id * 7 % 20011 AS k", "id")
+    got = ordinal_within(df, ["g"], ["k"], num_partitions=16)
+    rows = got.select("k", "ordinal").collect()
+    assert sorted(r.ordinal for r in rows) == list(range(1, n + 1))
+    by_k = sorted(rows, key=lambda r: r.k)
+    assert [r.ordinal for r in by_k] == list(range(1, n + 1))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan.lower()
+
+
+def test_lower_median_with_a_hot_group(spark):
+    import random
+
+    from dealtrail.plans.store import lower_median
+
+    rnd = random.Random(5)
+    rows = [("hot", rnd.randint(1, 500)) for _ in range(5000)] + [(f"g{i % 7}", rnd.randint(1, 50)) for i in range(301)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {r.g: r.m for r in lower_median(df, ["g"], "v", "m").collect()}
+    want = {}
+    for g in {g for g, _ in rows}:
+        vals = sorted(v for gg, v in rows if gg == g)
+        want[g] = vals[(len(vals) + 1) // 2 - 1]
+    assert got == want
