@@ -165,7 +165,9 @@ class IngestStream:
             seen = self.seen(batch_id, names)
             tag = [F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt")]
             new = (firsts if seen is None else anti_join_seen(firsts, seen)).select(*INGEST_COLUMNS, *tag).persist()
-            new.write.partitionBy("neighborhood", "batch_id", "attempt").mode("append").parquet(self.deals_path)
+            # One file per neighborhood and batch: a batch bounds what any one task receives.
+            (new.repartition("neighborhood").write.partitionBy("neighborhood", "batch_id", "attempt")
+                .mode("append").parquet(self.deals_path))
             day = F.date_from_unix_date(F.floor(F.unix_micros("started_at") / 86_400_000_000).cast("int"))
             (new.groupBy("batch_id", "attempt", "neighborhood", day.alias("day"))
                 .agg(F.count(F.lit(1)).alias("new_deals"))
