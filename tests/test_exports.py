@@ -111,3 +111,18 @@ def test_typed_combined_follows_inferred_types(spark, sf01):
     for r in typed:
         for name, kind in (("longs", "long"), ("doubles", "double"), ("strings", "string")):
             assert all(types[k] == kind for k in (r[name] or {}))
+
+
+def test_cross_neighborhood_duplicates(spark, sf01, parsed):
+    keys = ["כתובת", "תאריך עסקה", "מחיר", "גוש/חלקה/תת-חלקה"]
+    tags, counts = {}, Counter()
+    for path, recs in parsed.items():
+        stem = re.sub(r"\.[^.]*$", "", path.rsplit("/", 1)[-1])
+        hdr = recs[0]
+        for rec in recs[1:]:
+            row = {h: (rec[j] if j < len(rec) else "") for j, h in enumerate(hdr)}
+            k = tuple(row.get(h) for h in keys)
+            tags.setdefault(k, set()).add(stem)
+            counts[k] += 1
+    want = Counter((*k, len(t), counts[k]) for k, t in tags.items() if len(t) >= 2)
+    assert rows_of_spark(exports.cross_neighborhood_duplicates_job(spark, sf01)) == want

@@ -28,6 +28,7 @@ def test_cell_at_past_end_and_null(spark):
 
 
 def test_record_hash_values_and_collision(spark):
+    # Made-up deal keys for the test.
     rows = [("הרצל 1", "01/02/2020", "1,000,000", "10-20-3"), ("a-b", "c", "d", "e"), ("a", "b", "c", "d-e"),
             (None, "b", "c", "d"), ("", "b", "c", "d")]
     df = spark.createDataFrame(rows, "address string, deal_date string, price string, parcel string")
@@ -77,6 +78,7 @@ def test_snapshot_names(spark):
 
 
 def test_typed_parsing(spark):
+    # Made-up field values for the test.
     rows = [(" 01/02/2020\t", "₪ 1,250,000", "65.5", "קרקע"), ("31/02/2020", "12a", "1d", "-1"), ("1/2/2020", "", "", "x")]
     df = spark.createDataFrame(rows, "d string, p string, a string, f string")
     got = [tuple(r) for r in df.select(parse_date("d"), parse_amount("p"), parse_decimal("a"), parse_floor("f")).collect()]
