@@ -13,6 +13,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The HTML parser receives whole pages; 1,000 pages per Arrow batch bounds a Python worker's
+    # memory where the default of 10,000 could hold gigabytes of page text.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    # Fingerprint state of the streaming dedup grows without bound; RocksDB keeps it off-heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
