@@ -165,13 +165,15 @@ class IngestStream:
             seen = self.seen(batch_id, names)
             tag = [F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt")]
             new = (firsts if seen is None else anti_join_seen(firsts, seen)).select(*INGEST_COLUMNS, *tag).persist()
-            # One file per neighborhood and batch: a batch bounds what any one task receives.
-            (new.repartition("neighborhood").write.partitionBy("neighborhood", "batch_id", "attempt")
-                .mode("append").parquet(self.deals_path))
+            # The daily counts go first: appending to the deal table re-caches everything that reads
+            # it, which would drop this cached batch before its second use.
             day = F.date_from_unix_date(F.floor(F.unix_micros("started_at") / 86_400_000_000).cast("int"))
             (new.groupBy("batch_id", "attempt", "neighborhood", day.alias("day"))
                 .agg(F.count(F.lit(1)).alias("new_deals"))
                 .write.partitionBy("batch_id", "attempt").mode("append").parquet(self.daily_path))
+            # One file per neighborhood and batch: a batch bounds what any one task receives.
+            (new.repartition("neighborhood").write.partitionBy("neighborhood", "batch_id", "attempt")
+                .mode("append").parquet(self.deals_path))
             new.unpersist()
             mark = [(batch_id, attempt, datetime.now(timezone.utc).replace(tzinfo=None))]
             self.spark.createDataFrame(mark, COMMITS_SCHEMA).coalesce(
