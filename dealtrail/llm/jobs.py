@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealtrail.llm import exact_copies, mixing, packing, token_files
+from dealtrail.llm import exact_copies, mixing, near_copies, nearest, packing, token_files
 from dealtrail.sources.tables import read_table
 
 
@@ -35,3 +35,15 @@ def token_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, read them back and return each document's place and checksum."""
     manifest = token_files.write_token_files(read_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
     return token_files.read_token_files(manifest).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles."""
+    found = near_copies.near_copies(read_table(spark, folder, "documents"), words=3, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def nearest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest.nearest(vectors.filter("vec_id % 20 = 0"), vectors)
