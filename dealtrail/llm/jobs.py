@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealtrail.llm import exact_copies, mixing, near_copies, nearest, packing, token_files
+from dealtrail.llm import exact_copies, languages, mixing, near_copies, nearest, packing, scoring, token_files, warc
 from dealtrail.sources.tables import read_table
 
 
@@ -47,3 +47,25 @@ def nearest_job(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest.nearest(vectors.filter("vec_id % 20 = 0"), vectors)
+
+
+def languages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    known = languages.learn_languages(docs.filter(~held_out))
+    return languages.identify(docs, known, ["doc_id"]).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def archives_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages and return every capture as its archive holds it."""
+    found = warc.archive_pages(read_table(spark, folder, "pages"))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def scoring_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by models of six sevenths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return scoring.score_documents(docs, docs.filter(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

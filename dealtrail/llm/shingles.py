@@ -15,11 +15,25 @@ def scrambled(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class Shingler:
-    """Hashes each distinct word once; ``words`` bounds the cache."""
+class WordHashes:
+    """64-bit hashes of words; each distinct word is hashed once, in a cache of at most ``most``."""
+
+    def __init__(self, most: int = 500_000):
+        self.most, self.cache = most, {}
+
+    def __call__(self, words: list[bytes]) -> np.ndarray:
+        try:
+            return np.array([*map(self.cache.__getitem__, words)], np.uint64)
+        except KeyError:
+            if len(self.cache) > self.most:
+                self.cache.clear()
+            self.cache.update((w, xxhash.xxh3_64_intdigest(w)) for w in set(words).difference(self.cache))
+        return np.array([*map(self.cache.__getitem__, words)], np.uint64)
 
-    def __init__(self, size: int, words: int = 500_000):
-        self.size, self.most, self.cache = size, words, {}
+
+class Shingler:
+    def __init__(self, size: int):
+        self.size, self.hashes = size, WordHashes()
 
     def __call__(self, text: bytes) -> np.ndarray:
         """Sorted distinct hashes of the ``size``-word shingles of ``text`` with A-Z lower-cased.
@@ -29,14 +43,7 @@ class Shingler:
         words = text.lower().split()
         if not words:
             return np.zeros(0, np.uint64)
-        try:
-            h = [*map(self.cache.__getitem__, words)]
-        except KeyError:
-            if len(self.cache) > self.most:
-                self.cache.clear()
-            self.cache.update((w, xxhash.xxh3_64_intdigest(w)) for w in set(words).difference(self.cache))
-            h = [*map(self.cache.__getitem__, words)]
-        hashes, k = np.array(h, np.uint64), min(self.size, len(words))
+        hashes, k = self.hashes(words), min(self.size, len(words))
         out = np.full(len(hashes) - k + 1, k, np.uint64)
         for i in range(k):
             out = scrambled(out * _MIX[i % len(_MIX)] + hashes[i : len(hashes) - k + 1 + i])
