@@ -1,40 +1,29 @@
 """Ordinals within groups without sending a whole group to one task.
 
 ``row_number()`` over a window partitioned by a group sorts each group in a single task, which
-stalls when one neighborhood holds a large share of the rows. Here the rows are range-partitioned
-over the full sort key (group, order), so a hot group is cut across many partitions. Each task
-numbers its rows locally; a small per-(partition, group) count table turns local positions into
-ordinals with a running sum. The only shuffle is the range exchange, which both branches reuse.
+stalls when one neighborhood holds a large share of the rows. Here rows are counted per value of the
+leading order column, the counts become offsets, and only rows that share that value are sorted
+together. For deals that is one capture run, whose size pagination bounds.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Low bits of monotonically_increasing_id() that hold the row position within its partition.
-_POSITION_BITS = 33
-
 
-def ordinal_within(df: DataFrame, group: list[str], order: list[str], name: str = "ordinal",
-                   num_partitions: int | None = None) -> DataFrame:
+def ordinal_within(df: DataFrame, group: list[str], order: list[str], name: str = "ordinal") -> DataFrame:
     """Add ``name``: the 1-based position of each row within ``group`` by ``order`` ascending.
 
     Rows equal in group and order get consecutive ordinals in no fixed order among themselves.
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*group, *order]
-    local = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1))
-    )
-    counts = local.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start"))
-    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    return (
-        local.join(offsets, ["_part", *group])
-        .withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_start") + 1).cast("bigint"))
-        .drop("_part", "_pos", "_start", "_offset")
-    )
+    keys = [*group, order[0]]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy(order[0]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    local = df.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)])
+    return local.join(offsets, same).select(*df.columns, (F.col("_offset") + F.col("_place")).cast("bigint").alias(name))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealtrail.schema import MAX_PAGES
 
 # A class attribute whose value holds the token ``mainTable`` (not ``mainTable__row``).
-MAIN_TABLE_PATTERN = r"""class\s*=\s*(?:"(?:[^"]*\s)?mainTable(?:\s[^"]*)?"|'(?:[^']*\s)?mainTable(?:\s[^']*)?')"""
+MAIN_TABLE_PATTERN = r"""\s(?i:class)\s*=\s*(?:"(?:[^"]*\s)?mainTable(?:\s[^"]*)?"|'(?:[^']*\s)?mainTable(?:\s[^']*)?'|mainTable(?=[\s>]))"""
 
 
 def has_main_table(html: Column | str) -> Column:

@@ -17,8 +17,8 @@ from dealtrail.sources.tables import read_table
 # Hebrew headers of the four key fields, in key order.
 KEY_HEADERS = [HEBREW_HEADERS[k] for k in ("address", "deal_date", "price", "parcel")]
 
-LONG_PATTERN = r"^-?(0|[1-9][0-9]*)$"
-DOUBLE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+LONG_PATTERN = r"^-?(0|[1-9][0-9]*)\z"
+DOUBLE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:

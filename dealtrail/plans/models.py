@@ -111,7 +111,9 @@ def fit_price_model(frame: DataFrame, max_iter: int = 40):
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in ("neighborhood", "property_type")]
     feats = ["area", "rooms", "floor_num", "build_year", "building_floors", "sale_year", "neighborhood_ix", "property_type_ix"]
     asm = VectorAssembler(inputCols=feats, outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="log_ppsqm", maxIter=max_iter, maxDepth=5, maxBins=64, seed=7)
+    # A split of a categorical feature needs a bin for each value and one for unseen values.
+    values = frame.agg(F.greatest(F.count_distinct("neighborhood"), F.count_distinct("property_type"))).first()[0]
+    gbt = GBTRegressor(featuresCol="features", labelCol="log_ppsqm", maxIter=max_iter, maxDepth=5, maxBins=max(64, values + 2), seed=7)
     train = frame.filter(~F.col("held_out")).withColumn("log_ppsqm", F.ln("ppsqm")).persist()
     try:
         return Pipeline(stages=[*idx, asm, gbt]).fit(train)

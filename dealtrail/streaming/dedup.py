@@ -39,4 +39,4 @@ def run_stream_dedup(spark: SparkSession, source_dir: str, out_dir: str, glob: s
 
 def stream_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct fingerprints per neighborhood of the stored deal table read as a stream."""
-    return run_stream_dedup(spark, folder, fresh_output(spark, "stream-dedup"), glob="deal_store.parquet")
+    return run_stream_dedup(spark, f"{folder.rstrip('/')}/deal_store.parquet", fresh_output(spark, "stream-dedup"))

@@ -133,7 +133,9 @@ class IngestStream:
         try:
             marks = self.spark.read.schema(COMMITS_SCHEMA).parquet(self.commits_path)
             table = self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None  # nothing committed yet
         latest = marks.groupBy("batch_id").agg(F.max(F.struct("finished_at", "attempt")).alias("_m")).select(
             "batch_id", F.col("_m.attempt").alias("attempt")

@@ -38,7 +38,7 @@ def test_arrival_order_spreads_hot_neighborhood(spark, sf01):
     from dealtrail.sources.tables import read_table
 
     rows = read_table(spark, sf01, "deal_store").select("neighborhood", "run_id", "page_num", "row_idx", "deal_idx")
-    got = ordinal_within(rows, ["neighborhood"], ["run_id", "page_num", "row_idx", "deal_idx"], num_partitions=37)
+    got = ordinal_within(rows, ["neighborhood"], ["run_id", "page_num", "row_idx", "deal_idx"])
     assert_same_rows(got, duck(sf01), store_sql.ARRIVAL_ORDER_SQL)
 
 
