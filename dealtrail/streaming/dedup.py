@@ -39,4 +39,8 @@ def run_stream_dedup(spark: SparkSession, source_dir: str, out_dir: str, glob: s
 
 def stream_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct fingerprints per neighborhood of the stored deal table read as a stream."""
-    return run_stream_dedup(spark, f"{folder.rstrip('/')}/deal_store.parquet", fresh_output(spark, "stream-dedup"))
+    out, table = fresh_output(spark, "stream-dedup"), f"{folder.rstrip('/')}/deal_store.parquet"
+    # A stream reads folders: the table's own, or its parent when the table is a single file.
+    if any(f.endswith("/deal_store.parquet") for f in spark.read.parquet(table).inputFiles()):
+        return run_stream_dedup(spark, folder, out, glob="deal_store.parquet")
+    return run_stream_dedup(spark, table, out)
