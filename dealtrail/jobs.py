@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from dealtrail.plans import (
-    captures, collection, exports, html, incremental, market, models, publish, snapshots, store, walk, worklist,
+    captures, catalog, collection, exports, html, incremental, market, models, properties, publish, resume, snapshots,
+    store, walk, worklist,
 )
 from dealtrail.streaming import dedup
 
@@ -57,7 +58,16 @@ JOBS: dict[str, Job] = {
     "run_summary": incremental.run_summary_job,
     "replay_overlap": incremental.replay_overlap_job,
     "run_diff": incremental.run_diff_job,
-    "resume_collection": incremental.resume_collection_job,
+    "resume_collection": resume.resume_collection_job,
+    "resume_cycle": resume.resume_cycle_job,
+    "backfill_details": catalog.backfill_details_job,
+    "deal_catalog": catalog.deal_catalog_job,
+    "city_dataset": catalog.city_dataset_job,
+    "combine_exports": exports.combine_exports_job,
+    "building_register": properties.building_register_job,
+    "comparable_sales": properties.comparable_sales_job,
+    "conflicting_sale_prices": properties.conflicting_sale_prices_job,
+    "page_release_latency": walk.release_latency_job,
     "snapshot_health": snapshots.snapshot_health_job,
     "latest_snapshot": snapshots.latest_snapshot_job,
     "restore_state": snapshots.restore_state_job,

@@ -71,6 +71,20 @@ def folder_columns(files: DataFrame) -> DataFrame:
     )
 
 
+def combined_rows(files: DataFrame) -> DataFrame:
+    """Rows of :func:`combine_exports` with one field per column of the folder: ``""`` where empty and
+    NULL where the row's file has no such column."""
+    names = folder_columns(files).select("folder", F.array_remove("columns", NEIGHBORHOOD_HEADER).alias("_names"))
+    aligned = F.map_from_arrays("_names", F.transform("_names", lambda c: F.col("fields")[c]))
+    return combine_exports(files).join(names, "folder").select(
+        "folder", "file_name", "line_no", aligned.alias("fields"), "neighborhood")
+
+
+def combine_exports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files of each export folder as one table, aligned by column name."""
+    return combined_rows(_files(spark, folder))
+
+
 def header_variants_job(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct header layouts of the exported CSV files and how many files use each."""
     h = csv_headers(_files(spark, folder))
@@ -176,10 +190,3 @@ def cross_neighborhood_duplicates_job(spark: SparkSession, folder: str) -> DataF
         .agg(F.count(F.lit(1)).alias("n_neighborhoods"), F.sum("_n").alias("rows"))
         .filter(F.col("n_neighborhoods") >= 2)
     )
-
-
-def folder_table(files: DataFrame, folder: str, columns: list[str]) -> DataFrame:
-    """One folder's combined rows as a wide table with ``columns`` (the neighborhood column last)."""
-    rows = combine_exports(files).filter(F.col("folder") == folder)
-    data = [F.col("fields")[c].alias(c) for c in columns if c != NEIGHBORHOOD_HEADER]
-    return rows.select("file_name", "line_no", *data, F.col("neighborhood").alias(NEIGHBORHOOD_HEADER))

@@ -36,7 +36,7 @@ UNION ALL
 SELECT neighborhood, record_hash, address, deal_date, price, parcel, run_id, page_num, row_idx, deal_idx, true
 FROM added"""
 
-INGEST_AUDIT_SQL = f"""{_new(f"r.mode = 'id' AND {_LISTED}")},
+INGEST_AUDIT_SQL = f"""{_new("r.mode = 'id'")},
 ex AS (SELECT neighborhood, count(*) AS existing FROM deal_store GROUP BY ALL),
 ca AS (SELECT neighborhood, count(*) AS candidates FROM cands GROUP BY ALL),
 nw AS (SELECT neighborhood, count(*) AS new FROM added GROUP BY ALL),
@@ -102,7 +102,7 @@ def _resume_sql() -> str:
 
     keys = [_key("rec", h) for h in ("כתובת", "תאריך עסקה", "מחיר", "גוש/חלקה/תת-חלקה")]
     return f"""WITH {collection_candidates_sql(f"r.mode = 'id' AND {_LISTED}")},
-picked AS (SELECT * FROM {_RECORDS} WHERE nb IN (SELECT area_name FROM areas WHERE in_work_list)),
+picked AS (SELECT * FROM {_RECORDS}),
 recs AS (SELECT nb, form, seen, unnest(recs) AS rec, unnest(range(0, len(recs))) AS pos FROM picked WHERE len(recs) > 0),
 restored AS (
   SELECT nb AS neighborhood, {hash_sql(*keys)} AS record_hash, 'snapshot' AS source,
@@ -113,7 +113,7 @@ restored AS (
 seen AS (
   SELECT nb AS neighborhood, unnest(CAST(seen AS VARCHAR[])) AS record_hash FROM picked WHERE form = 'OBJECT' AND seen IS NOT NULL
   UNION
-  SELECT nb, {hash_sql(*keys)} FROM recs WHERE seen IS NULL
+  SELECT nb, {hash_sql(*keys)} FROM recs WHERE form <> 'OBJECT'
 ),
 fresh AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY neighborhood, record_hash

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealtrail.functions.cells import strip_text
@@ -78,7 +78,7 @@ def arrival_order_job(spark: SparkSession, folder: str) -> DataFrame:
     return ordinal_within(rows, ["neighborhood"], ARRIVAL_ORDER)
 
 
-def typed_deals(store: DataFrame, keep: list[str] = ARRIVAL_ORDER) -> DataFrame:
+def typed_deals(store: DataFrame, keep: list[str | Column] = ARRIVAL_ORDER) -> DataFrame:
     """Dates, prices and numbers parsed; unparsable values NULL."""
     return store.select(*typed_fields(keep))
 

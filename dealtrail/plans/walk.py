@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealtrail.operators.pages import late_pages, page_cap, page_prefix, page_scan
@@ -92,3 +92,29 @@ def run_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
 def late_pages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Pages captured after a later page of the same run, with the delay in seconds."""
     return late_pages(read_table(spark, folder, "page_captures"))
+
+
+def release_latency(pages: DataFrame, trigger: str = "hour") -> DataFrame:
+    """Pages released per trigger of a stream that releases each run's pages in walk order.
+
+    ``pages`` are those of :func:`pages_with_tables`. A page of the walk is released once it and all
+    pages before it have arrived. One row per trigger with such an event: pages arrived and
+    released in it, pages still waiting at its end, and the longest wait of those released.
+    """
+    walked = pages.join(page_prefix(pages).select("run_id", "page_num"), ["run_id", "page_num"], "left_semi")
+    so_far = Window.partitionBy("run_id").orderBy("page_num")
+    timed = walked.select(F.col("captured_at").alias("arrival"), F.max("captured_at").over(so_far).alias("release"))
+    waited = (F.unix_micros("release") - F.unix_micros("arrival")) / 1e6
+    arrived, released = F.struct("arrival", F.lit(1).alias("arrived"), F.lit(0).alias("released"), F.lit(None).cast("double").alias("waited")), F.struct(
+        F.col("release").alias("arrival"), F.lit(0).alias("arrived"), F.lit(1).alias("released"), waited.alias("waited"))
+    per_trigger = timed.select(F.inline(F.array(arrived, released))).groupBy(F.date_trunc(trigger, "arrival").alias("trigger_start")).agg(
+        F.sum("arrived").alias("arrived"), F.sum("released").alias("released"), F.max("waited").alias("max_delay_s"))
+    # One row per trigger is left, few enough to run through in order.
+    waiting = F.sum(F.col("arrived") - F.col("released")).over(Window.orderBy("trigger_start"))
+    return per_trigger.select("trigger_start", "arrived", "released", waiting.alias("waiting"), "max_delay_s")
+
+
+def release_latency_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many pages an hourly release of walked pages lets go, and how long they waited."""
+    return release_latency(pages_with_tables(
+        read_table(spark, folder, "capture_runs"), read_table(spark, folder, "page_captures"), read_table(spark, folder, "row_captures")))

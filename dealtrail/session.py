@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for large runs: adaptive execution re-plans joins and coalesces or splits skewed
 # partitions from runtime statistics.
@@ -56,3 +56,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_output(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one job's output under :func:`shared_dir`."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the cluster's shared folder and read back.
+
+    Used where a result feeds several later steps: nothing upstream runs again, and a lost executor
+    costs only the tasks that it was running.
+    """
+    path = fresh_output(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
