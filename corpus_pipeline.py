@@ -11,12 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealtrail.llm.common import keep_rows, stored
+from dealtrail.llm.common import keep_rows
 from dealtrail.llm.exact_copies import exact_copies
 from dealtrail.llm.languages import identify, learn_languages
 from dealtrail.llm.mixing import document_sizes, mixing_plan, with_copies
 from dealtrail.llm.near_copies import near_copies
 from dealtrail.llm.packing import pack_documents
+from dealtrail.session import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealtrail.llm.common import SPACE, encoded, per_batch, stored
+from dealtrail.llm.common import SPACE, encoded, per_batch
+from dealtrail.session import stored
 
 # Random weight of each byte value in the rolling hash.
 _GEAR = np.random.default_rng(20240501).integers(0, 2**32, 256, dtype=np.uint32)

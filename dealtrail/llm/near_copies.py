@@ -18,8 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealtrail.llm.common import connected, encoded, per_batch, stored
+from dealtrail.llm.common import encoded, per_batch
 from dealtrail.llm.shingles import Shingler
+from dealtrail.operators.components import connected
+from dealtrail.session import stored
 
 COMPONENTS, ORDERS = 128, 16
 _FACTORS = np.random.default_rng(20240502).integers(0, 2**63, COMPONENTS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -111,6 +113,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, block: int =
 
     A family of more than ``block`` documents is compared in several tasks. The ``hubs`` documents
     nearest to the family's typical signature go to all of them and connect what belongs together.
+    Neighbours in different parts that are still apart after that are compared with each other.
     """
     signed = stored(signatures(docs, words), "signatures")
     rows = signed.select(
@@ -124,7 +127,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, block: int =
     first = parts.filter("first = copy_of").select(F.col("copy_of").alias("id")).distinct()
     distinct = signed.filter("n_shingles > 0 and doc_id is not null").join(first, signed["doc_id"] == first["id"], "left_semi")
 
-    families = connected(neighbours(distinct.select("doc_id", "signature"), percent / 100 - 0.2), "families")
+    pairs = stored(neighbours(distinct.select("doc_id", "signature"), percent / 100 - 0.2), "neighbours")
+    families = connected(pairs, "families")
     members = stored(_blocks(families, distinct, block, hubs), "members")
     texts = docs.select("doc_id", "text").join(members, "doc_id")
 
@@ -135,8 +139,10 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, block: int =
         return pa.table({"doc_id": pa.array([*ids], pa.int64()), "component": pa.array(found, pa.int64())})
 
     linked = stored(texts.groupBy("family", "block").applyInArrow(link, "doc_id bigint, component bigint"), "links")
-    if not members.filter("block > 0").isEmpty():  # parts of large families meet in their hubs
-        merged = connected(linked.select(F.col("doc_id").alias("a"), F.col("component").alias("b")), "merged")
+    if not members.filter("block > 0").isEmpty():  # parts of large families meet in their hubs, then in neighbours
+        links = linked.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
+        apart = _apart(pairs, members, connected(links, "met"))
+        merged = connected(links.unionByName(_linked_pairs(apart, docs, words, percent)), "merged")
         linked = merged.select(F.col("id").alias("doc_id"), "component")
     found = linked.filter("component < doc_id")
     parts = parts.join(found, parts["copy_of"] == found["doc_id"], "left").select(
@@ -165,3 +171,29 @@ def _blocks(families: DataFrame, signed: DataFrame, block: int, hubs: int) -> Da
         score = score.withColumn("rank", F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("near"), "doc_id"))).filter(F.col("rank") <= hubs)
     everywhere = score.select("doc_id", "family", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("block"))
     return members.unionByName(everywhere).distinct()
+
+
+def _apart(pairs: DataFrame, members: DataFrame, met: DataFrame) -> DataFrame:
+    """The pairs whose documents were compared in different tasks only and are not connected."""
+    # A hub was compared with its whole family, so only documents of one block are left to check.
+    place = members.groupBy("doc_id").agg(F.min("block").alias("block"), F.max("block").alias("last")).filter("block = last")
+    place = place.join(met, place["doc_id"] == met["id"], "left").select("doc_id", "block", F.coalesce("component", "doc_id").alias("component"))
+    a, b = (place.select(F.col("doc_id").alias(x), F.col("block").alias(f"{x}_block"), F.col("component").alias(f"{x}_component")) for x in "ab")
+    return pairs.join(a, "a").join(b, "b").filter("a_block != b_block and a_component != b_component").select("a", "b")
+
+
+def _linked_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    a, b = (docs.select(F.col("doc_id").alias(x), F.col("text").alias(f"{x}_text")).dropDuplicates([x]) for x in "ab")
+
+    def compare(batch: pa.RecordBatch) -> dict:
+        shingler = Shingler(words)
+        same = []
+        for x, y in zip(encoded(batch, "a_text"), encoded(batch, "b_text"), strict=True):
+            x, y = shingler(x), shingler(y)
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            same.append(100 * both >= percent * (len(x) + len(y) - both))
+        kept = batch.filter(pa.array(same))
+        return {"a": kept.column("a"), "b": kept.column("b")}
+
+    return per_batch(pairs.join(a, "a").join(b, "b").select("a", "b", "a_text", "b_text"), compare, "a bigint, b bigint")

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from dealtrail.llm.common import per_batch, stored
+from dealtrail.llm.common import per_batch
 from dealtrail.llm.tokens import encoder
+from dealtrail.session import stored
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:

@@ -21,8 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealtrail.llm.common import encoded, stored
+from dealtrail.llm.common import encoded
 from dealtrail.llm.shingles import WordHashes
+from dealtrail.session import stored
 
 DEPTH = 5
 _BYTE = np.uint64(8)

@@ -13,7 +13,8 @@ import numpy as np
 import pytest
 
 from dealtrail.llm import chat, exact_copies, languages, mixing, near_copies, nearest, packing, scoring, token_files, tokens, warc
-from dealtrail.llm.common import SPACE, connected, keep_rows
+from dealtrail.llm.common import SPACE, keep_rows
+from dealtrail.operators.components import connected
 
 
 def as_bytes(text: str | None) -> bytes:
@@ -60,6 +61,15 @@ def test_near_copies_equal_brute_force(docs, no_docs, texts):
     assert near_copies.near_copies(no_docs).count() == 0
 
 
+def test_a_long_chain_of_near_copies_stays_one_group(spark):
+    # Each text is linked only with those next to it, and the family is split over many tasks.
+    words = [f"w{i}" for i in range(2000)]
+    rows = [(k, " ".join(words[k * 8 : k * 8 + 250])) for k in range(80)]
+    chain = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = near_copies.near_copies(chain, words=3, percent=85, block=10, hubs=1).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(k, 0) for k in range(80)}
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, 7), (200, 201), (201, 200)]
     got = {r.id: r.component for r in connected(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
