@@ -2,26 +2,20 @@
 
 Input is a folder of run bundles: Parquet files whose rows are the captures of whole runs, one
 ``kind`` per source table (``run``, ``page``, ``row``, ``panel``). Each micro-batch runs the batch
-collection plan over its runs (page walk, history, first-wins), drops deals whose fingerprint the
-table already holds, and appends the rest to ``deals/batch_id=<id>``.
-
-``foreachBatch`` is at-least-once: after a stop, Spark replays the last uncommitted batch with the
-same id and the same files. Every attempt of a batch appends its rows under its own
-``attempt=<id>`` folder and, once written, appends a marker to ``commits``; readers use the
-newest marked attempt of each batch and ignore unmarked ones, and a batch leaves itself out of
-the seen set while it is recomputed. A replay therefore produces the same rows, adds nothing,
-and no file is ever rewritten or removed. A micro-batch is the unit of commit; with
-``max_files_per_trigger`` files of whole runs per batch, at most one batch is recomputed after a
-failure and nothing is lost.
-
-Runs must arrive in start order: first-wins across batches keeps the deal of the earlier batch.
+collection plan over its runs (page walk, history, first-wins), drops deals that the table already
+holds from the same or an earlier place in collection order, and appends the rest.
+
+Runs may arrive in any order. When an earlier run arrives late, its copy of a deal is appended too,
+and readers take the first copy in collection order, so the result does not depend on arrival.
+
+That also makes every appended row safe to keep: rows of a batch that stopped half-way are right as
+they stand, and the replay of the batch adds only what is missing. Each write task therefore
+publishes its rows as soon as it ends (``commit_every`` deals or fewer at a time) instead of at the
+end of the batch, and no file is ever rewritten or removed.
 """
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime, timezone
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +23,8 @@ from pyspark.sql.types import (
     ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
-from dealtrail.operators.dedup import anti_join_seen
-from dealtrail.plans.collection import cells_candidates, first_wins, select_runs
+from dealtrail.plans.collection import COLLECTION_ORDER, cells_candidates, first_wins, select_runs
+from dealtrail.session import stored
 
 BUNDLE_SCHEMA = StructType([
     StructField("kind", StringType()),
@@ -62,16 +56,16 @@ PANEL_COLUMNS = ["neighborhood", "run_id", "page_num", "row_idx", "detail_cells"
 INGEST_COLUMNS = ["neighborhood", "record_hash", "deal_date", "price", "run_id", "page_num", "row_idx",
                   "deal_idx", "started_at"]
 
-# Tables of the stream, read with their schemas so partition values keep their types.
+# The deal table, read with its schema so that partition values keep their types.
 DEALS_SCHEMA = StructType([
     StructField("record_hash", StringType()), StructField("deal_date", StringType()),
     StructField("price", StringType()), StructField("run_id", LongType()), StructField("page_num", IntegerType()),
     StructField("row_idx", IntegerType()), StructField("deal_idx", IntegerType()),
     StructField("started_at", TimestampType()), StructField("neighborhood", StringType()),
-    StructField("batch_id", LongType()), StructField("attempt", StringType()),
 ])
-DAILY_SCHEMA = "neighborhood string, day date, new_deals long, batch_id long, attempt string"
-COMMITS_SCHEMA = "batch_id long, attempt string, finished_at timestamp_ntz"
+
+# Rows of a finished write task become visible at once, not when the whole write ends.
+PUBLISH_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def _as_bundle(df: DataFrame, kind: str) -> DataFrame:
@@ -115,73 +109,61 @@ def split_bundle(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, Dat
     )
 
 
+def not_yet_held(deals: DataFrame, table: DataFrame) -> DataFrame:
+    """Deals that ``table`` lacks, or holds only from a later place in collection order."""
+    held = table.select(
+        F.col("neighborhood").alias("_neighborhood"), F.col("record_hash").alias("_hash"),
+        F.struct(*COLLECTION_ORDER).alias("_place"))
+    same = (F.col("neighborhood") == F.col("_neighborhood")) & (F.col("record_hash") == F.col("_hash"))
+    return deals.join(held, same & (F.col("_place") <= F.struct(*COLLECTION_ORDER)), "left_anti")
+
+
 class IngestStream:
     """The ingest query: bundle files at ``source_dir`` (a folder or a glob of folders), deal table
-    and checkpoint in ``out_dir``."""
+    and checkpoint in ``out_dir``.
 
-    def __init__(self, spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int = 1):
+    ``commit_every`` bounds the new deals that a stop can lose per write task. Each such step is a
+    file, so raise it (to 100,000 or more) where a batch brings many millions of deals.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int = 1,
+                 commit_every: int = 100):
         self.spark = spark
         self.source_dir = source_dir
         self.deals_path = f"{out_dir.rstrip('/')}/deals"
-        self.daily_path = f"{out_dir.rstrip('/')}/daily"
-        self.commits_path = f"{out_dir.rstrip('/')}/commits"
         self.checkpoint = f"{out_dir.rstrip('/')}/_checkpoint"
         self.max_files = max_files_per_trigger
+        self.commit_every = commit_every
 
-    def _committed(self, path: str, schema) -> DataFrame | None:
-        """Rows of ``path`` from the newest marked attempt of each batch."""
+    def _table(self) -> DataFrame | None:
+        """All appended rows; None before the first."""
         try:
-            marks = self.spark.read.schema(COMMITS_SCHEMA).parquet(self.commits_path)
-            table = self.spark.read.schema(schema).parquet(path)
+            return self.spark.read.schema(DEALS_SCHEMA).parquet(self.deals_path)
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None  # nothing committed yet
-        latest = marks.groupBy("batch_id").agg(F.max(F.struct("finished_at", "attempt")).alias("_m")).select(
-            "batch_id", F.col("_m.attempt").alias("attempt")
-        )
-        return table.join(latest, ["batch_id", "attempt"], "left_semi")
-
-    def seen(self, batch_id: int, neighborhoods: list[str]) -> DataFrame | None:
-        """Fingerprints committed by other batches for ``neighborhoods``.
-
-        The deal table is partitioned by neighborhood, so only the folders of the batch's
-        neighborhoods are read.
-        """
-        t = self._committed(self.deals_path, DEALS_SCHEMA)
-        if t is None:
             return None
-        return t.filter(F.col("neighborhood").isin(neighborhoods) & (F.col("batch_id") != batch_id)).select(
-            "neighborhood", "record_hash"
-        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        attempt = "a" + uuid.uuid4().hex
+        """Append the deals of one micro-batch that the table does not hold yet."""
         batch = batch.persist()
         try:
             runs, pages, rows, panels = split_bundle(batch)
             cands = cells_candidates(select_runs(runs, None, mode=None, storage="cells"), pages, rows, panels)
-            firsts = first_wins(cands)
-            # One row per neighborhood of the batch: bounded by the neighborhood dimension.
-            names = [r.neighborhood for r in runs.select("neighborhood").distinct().collect()]
-            seen = self.seen(batch_id, names)
-            tag = [F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt")]
-            new = (firsts if seen is None else anti_join_seen(firsts, seen)).select(*INGEST_COLUMNS, *tag).persist()
-            # The daily counts go first: appending to the deal table re-caches everything that reads
-            # it, which would drop this cached batch before its second use.
-            day = F.date_from_unix_date(F.floor(F.unix_micros("started_at") / 86_400_000_000).cast("int"))
-            (new.groupBy("batch_id", "attempt", "neighborhood", day.alias("day"))
-                .agg(F.count(F.lit(1)).alias("new_deals"))
-                .write.partitionBy("batch_id", "attempt").mode("append").parquet(self.daily_path))
-            # One file per neighborhood and batch: a batch bounds what any one task receives.
-            (new.repartition("neighborhood").write.partitionBy("neighborhood", "batch_id", "attempt")
-                .mode("append").parquet(self.deals_path))
-            new.unpersist()
-            mark = [(batch_id, attempt, datetime.now(timezone.utc).replace(tzinfo=None))]
-            self.spark.createDataFrame(mark, COMMITS_SCHEMA).coalesce(
-                1).write.mode("append").parquet(self.commits_path)
+            new = first_wins(cands).select(*INGEST_COLUMNS)
+            table = self._table()
+            if table is not None:
+                # One row per neighborhood of the batch; the table is partitioned by it, so only
+                # the folders of these neighborhoods are read.
+                names = [r.neighborhood for r in runs.select("neighborhood").distinct().collect()]
+                new = not_yet_held(new, table.filter(F.col("neighborhood").isin(names)))
+            new = stored(new, "new-deals")
         finally:
             batch.unpersist()
+        # Ranges of half the step leave room for uneven ranges; a large neighborhood gets many.
+        steps = new.count() * 2 // self.commit_every + 1
+        (new.repartitionByRange(steps, "neighborhood", "record_hash").write.options(**PUBLISH_PER_TASK)
+            .partitionBy("neighborhood").mode("append").parquet(self.deals_path))
 
     def run(self, stop_after_batches: int | None = None) -> None:
         """Process all available input (``availableNow``), or stop after some batches to test restarts."""
@@ -203,14 +185,16 @@ class IngestStream:
             q.stop()
 
     def deals(self) -> DataFrame:
-        """The appended deal table (committed attempts only)."""
-        return self._committed(self.deals_path, DEALS_SCHEMA).drop("batch_id", "attempt").select(*INGEST_COLUMNS)
+        """The deal table: per neighborhood and hash the first deal in collection order."""
+        table = self._table()
+        if table is None:
+            table = self.spark.createDataFrame([], DEALS_SCHEMA)
+        return first_wins(table).select(*INGEST_COLUMNS)
 
     def daily(self) -> DataFrame:
         """New deals per neighborhood and capture day (UTC date of the run's start)."""
-        return self._committed(self.daily_path, DAILY_SCHEMA).groupBy("neighborhood", "day").agg(
-            F.sum("new_deals").cast("bigint").alias("new_deals")
-        ).filter(F.col("new_deals") > 0)
+        day = F.date_from_unix_date(F.floor(F.unix_micros("started_at") / 86_400_000_000).cast("int"))
+        return self.deals().groupBy("neighborhood", day.alias("day")).agg(F.count(F.lit(1)).alias("new_deals"))
 
     def run_summary(self) -> DataFrame:
         """Per neighborhood: deals in the table and runs contributing at least one."""
