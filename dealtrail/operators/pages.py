@@ -65,7 +65,8 @@ def page_prefix(pages: DataFrame, has_table: Column | str = "has_table", max_pag
 
 def late_pages(page_captures: DataFrame) -> DataFrame:
     """Stored pages captured after some later page of the same run, with the greatest delay in seconds."""
-    later = Window.partitionBy("run_id").orderBy("page_num").rangeBetween(1, Window.unboundedFollowing)
+    # From the last page backwards, the earliest time so far is a running minimum.
+    later = Window.partitionBy("run_id").orderBy(F.desc("page_num")).rangeBetween(Window.unboundedPreceding, -1)
     micros = F.unix_micros("captured_at")
     return (
         page_captures.select("run_id", "page_num", micros.alias("_t"))

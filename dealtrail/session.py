@@ -58,12 +58,14 @@ def fresh_output(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, *partitions: str) -> DataFrame:
     """``df`` written once as Parquet in the cluster's shared folder and read back.
 
+    With ``partitions``, a later filter on these columns reads only the folders that match.
+
     Used where a result feeds several later steps: nothing upstream runs again, and a lost executor
     costs only the tasks that it was running.
     """
     path = fresh_output(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*partitions).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

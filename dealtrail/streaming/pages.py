@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dealtrail.operators.pages import has_main_table
 from dealtrail.schema import MAX_PAGES
+from dealtrail.session import stored
 
 STATE_SCHEMA = "pages array<int>, good array<boolean>, nexts array<boolean>, released int, done boolean"
 OUTPUT_SCHEMA = "run_id long, page_num int"
@@ -81,11 +82,11 @@ def stream_page_prefix(page_stream: DataFrame, runs: DataFrame, row_pages: DataF
                        max_pages: int = MAX_PAGES) -> DataFrame:
     """Released (run_id, page_num) of a stream of page captures.
 
-    ``runs`` (static) gives each run's storage; ``row_pages`` (static) the (run_id, page_num) that
-    have rows, which is what a table means for a cell run. For an HTML run the page's HTML must
+    ``runs`` (static) gives each run's storage; ``row_pages`` (static) holds once each (run_id,
+    page_num) that has rows, which is what a table means for a cell run. For an HTML run the page's HTML must
     hold the result table.
     """
-    with_rows = row_pages.select("run_id", "page_num").distinct().withColumn("_rows", F.lit(True))
+    with_rows = row_pages.select("run_id", "page_num").withColumn("_rows", F.lit(True))
     table = F.when(F.col("storage") == "cells", F.coalesce("_rows", F.lit(False))).otherwise(has_main_table("html"))
     pages = (
         page_stream.join(runs.select("run_id", "storage"), "run_id")
@@ -101,7 +102,11 @@ def stream_page_prefix(page_stream: DataFrame, runs: DataFrame, row_pages: DataF
 
 def run_page_prefix_stream(spark, source_dir: str, runs: DataFrame, row_pages: DataFrame, out_dir: str,
                            max_pages: int = MAX_PAGES, max_files_per_trigger: int = 1) -> DataFrame:
-    """Run the release stream over page-capture files in ``source_dir`` until caught up; return all releases."""
+    """Run the release stream over page-capture files in ``source_dir`` until caught up; return all releases.
+
+    The pages with rows are listed once before the stream starts, so no batch scans all rows again.
+    """
+    row_pages = stored(row_pages.select("run_id", "page_num").distinct(), "pages-with-rows")
     schema = "neighborhood string, run_id long, page_num int, html string, load_ok boolean, has_next boolean, captured_at timestamp"
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
     out = f"{out_dir.rstrip('/')}/released"
