@@ -2,8 +2,9 @@
 
 A vector is turned by a random rotation and kept as the signs of its components, packed into bits,
 with two numbers: its length and how well the signs follow it. They give an estimate of any inner
-product and a bound on its error. For each query only vectors whose upper bound reaches the k-th
-best lower bound are compared exactly, on the original vectors.
+product and a bound on its error. For each query the vectors with the best estimates are compared exactly,
+on the original vectors; their k-th best product is a floor that only vectors with a higher upper
+bound can pass, and those are compared exactly too.
 """
 
 from __future__ import annotations
@@ -28,6 +29,15 @@ def codes(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.packbits(turned >= 0, axis=1), length, follow
 
 
+def products(a: np.ndarray, b: np.ndarray, row: np.ndarray, col: np.ndarray) -> np.ndarray:
+    """Inner products of columns ``row`` of ``a`` and ``col`` of ``b``, added up in order of
+    components, so that equal vectors get equal products."""
+    total = np.zeros(len(row))
+    for x, y in zip(a, b, strict=True):
+        total += x[row] * y[col]
+    return total
+
+
 def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, spread: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query position, vector position, inner product) of each query's ``k`` best, ties to smaller ids.
 
@@ -37,24 +47,31 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     turn = rotation(size)
     bits, length, follow = codes(vectors, turn)
     signs = (np.unpackbits(bits, axis=1, count=size).astype(np.float32) * 2 - 1) / size**0.5
-    scale = length / follow
-    error = length * np.sqrt(np.maximum(0, 1 - follow**2)) / follow * spread / max(1, size - 1) ** 0.5
+    signs *= (length / follow)[:, None]
+    error = length * np.sqrt(np.maximum(0, 1 - follow**2)) / follow * spread / max(1, size - 1) ** 0.5 + 1e-5 * length
+    by_component = np.ascontiguousarray(vectors.T)
+    first = 8 * k
     out = []
     for at in range(0, len(queries), 128):
         q = queries[at : at + 128]
-        guess = (q.astype(np.float32) @ turn) @ signs.T * scale
-        wide = np.linalg.norm(q, axis=1).astype(np.float32)[:, None] * error + 1e-5 * np.abs(guess)
+        components = np.ascontiguousarray(q.T)
+        guess = (q.astype(np.float32) @ turn) @ signs.T
         own = query_ids[at : at + 128, None] == ids
-        low = np.where(own, -np.inf, guess - wide)
-        least = np.partition(low, -k, axis=1)[:, -k, None] if len(ids) > k else -np.inf
-        row, col = np.nonzero((guess + wide >= least) & ~own)
-        exact = np.zeros(len(row))
-        for d in range(size):  # in order of components, so equal vectors get equal products
-            exact += q[row, d].astype(np.float64) * vectors[col, d]
+        guess[own] = -np.inf
+        floor = np.full((len(q), 1), -np.inf)
+        if len(ids) > first:
+            col = np.argpartition(guess, -first, axis=1)[:, -first:]
+            row = np.repeat(np.arange(len(q)), first)
+            exact = np.where(own[row, col.ravel()], -np.inf, products(components, by_component, row, col.ravel()))
+            floor = np.partition(exact.reshape(-1, first), -k, axis=1)[:, -k, None]
+        guess += np.linalg.norm(q, axis=1).astype(np.float32)[:, None] * error
+        row, col = np.nonzero((guess >= floor.astype(np.float32)) & ~own)
+        exact = products(components, by_component, row, col)
+        best = exact >= floor[row, 0]
+        row, col, exact = row[best], col[best], exact[best]
         order = np.lexsort((ids[col], -exact, row))
         row, col, exact = row[order], col[order], exact[order]
-        place = np.arange(len(row)) - np.searchsorted(row, row)
-        best = place < k
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
         out.append((row[best] + at, col[best], exact[best]))
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
