@@ -10,7 +10,7 @@ and readers take the first copy in collection order, so the result does not depe
 
 That also makes every appended row safe to keep: rows of a batch that stopped half-way are right as
 they stand, and the replay of the batch adds only what is missing. Each write task therefore
-publishes its rows as soon as it ends (``commit_every`` deals or fewer at a time) instead of at the
+publishes its rows as soon as it ends (about ``commit_every`` deals or fewer at a time) instead of at the
 end of the batch, and no file is ever rewritten or removed.
 """
 
@@ -122,7 +122,7 @@ class IngestStream:
     """The ingest query: bundle files at ``source_dir`` (a folder or a glob of folders), deal table
     and checkpoint in ``out_dir``.
 
-    ``commit_every`` bounds the new deals that a stop can lose per write task. Each such step is a
+    ``commit_every`` is about the most new deals that one write task holds back. Each such step is a
     file, so raise it (to 100,000 or more) where a batch brings many millions of deals.
     """
 
