@@ -113,7 +113,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, block: int =
 
     A family of more than ``block`` documents is compared in several tasks. The ``hubs`` documents
     nearest to the family's typical signature go to all of them and connect what belongs together.
-    Neighbours in different parts that are still apart after that are compared with each other.
+    Documents that are still apart from a hub after that are compared with all documents of their
+    family that could be linked with them, so the result does not depend on ``block``.
     """
     signed = stored(signatures(docs, words), "signatures")
     rows = signed.select(
@@ -139,9 +140,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, block: int =
         return pa.table({"doc_id": pa.array([*ids], pa.int64()), "component": pa.array(found, pa.int64())})
 
     linked = stored(texts.groupBy("family", "block").applyInArrow(link, "doc_id bigint, component bigint"), "links")
-    if not members.filter("block > 0").isEmpty():  # parts of large families meet in their hubs, then in neighbours
+    if not members.filter("block > 0").isEmpty():  # parts of large families meet in their hubs, then in what sets them apart from these
         links = linked.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
-        apart = _apart(pairs, members, connected(links, "met"))
+        apart = stored(_apart(docs, members, connected(links, "met"), words, percent), "apart")
         merged = connected(links.unionByName(_linked_pairs(apart, docs, words, percent)), "merged")
         linked = merged.select(F.col("id").alias("doc_id"), "component")
     found = linked.filter("component < doc_id")
@@ -173,13 +174,47 @@ def _blocks(families: DataFrame, signed: DataFrame, block: int, hubs: int) -> Da
     return members.unionByName(everywhere).distinct()
 
 
-def _apart(pairs: DataFrame, members: DataFrame, met: DataFrame) -> DataFrame:
-    """The pairs whose documents were compared in different tasks only and are not connected."""
-    # A hub was compared with its whole family, so only documents of one block are left to check.
-    place = members.groupBy("doc_id").agg(F.min("block").alias("block"), F.max("block").alias("last")).filter("block = last")
-    place = place.join(met, place["doc_id"] == met["id"], "left").select("doc_id", "block", F.coalesce("component", "doc_id").alias("component"))
-    a, b = (place.select(F.col("doc_id").alias(x), F.col("block").alias(f"{x}_block"), F.col("component").alias(f"{x}_component")) for x in "ab")
-    return pairs.join(a, "a").join(b, "b").filter("a_block != b_block and a_component != b_component").select("a", "b")
+def _apart(docs: DataFrame, members: DataFrame, met: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of large families that are not connected yet and could be linked; no link is left out.
+
+    One hub of each family is its centre, and a document is described by the shingles in which it
+    differs from the centre. All documents were compared with the centre. So of two linked documents
+    in different components, at least one, x, is not linked with the centre, and then the other, y,
+    shares more than s / (1 + s) of its differences with x, where s is the least similarity. Such
+    pairs have one of their rarest differences in common. What the whole family has in common plays
+    no part, so few other pairs are found.
+    """
+    place = members.groupBy("doc_id", "family").agg((F.max("block") > F.min("block")).alias("hub"))
+    place = place.join(met, place["doc_id"] == met["id"], "left").select("doc_id", "family", "hub", F.coalesce("component", "doc_id").alias("component"))
+    centres = place.filter("hub").groupBy("family").agg(F.min_by("component", "doc_id").alias("inside"), F.min("doc_id").alias("centre"))
+    place = stored(place.join(centres, "family").select("doc_id", "family", "centre", "component", (F.col("component") != F.col("inside")).alias("outside")), "places")
+    place = place.join(place.filter("outside").select("family").distinct(), "family", "left_semi")
+    texts = docs.select("doc_id", "text").dropDuplicates(["doc_id"])
+    centre_texts = texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("centre_text")).join(place.select("centre").distinct(), "centre")
+
+    def differences(batch: pa.RecordBatch) -> dict:
+        shingler, centres = Shingler(words), {}
+        sets = [shingler(x) for x in encoded(batch)]
+        for centre, text in zip(batch.column("centre").to_pylist(), batch.column("centre_text"), strict=True):
+            if centre not in centres:
+                centres[centre] = shingler(text.as_py().encode())
+        differs = [np.setxor1d(x, centres[c], assume_unique=True).view(np.int64) for x, c in zip(sets, batch.column("centre").to_pylist(), strict=True)]
+        return {c: batch.column(c) for c in ("doc_id", "family", "component", "outside")} | {"size": [len(x) for x in sets], "differs": differs}
+
+    found = stored(per_batch(texts.join(place, "doc_id").join(centre_texts, "centre"), differences,
+                             "doc_id bigint, family bigint, component bigint, outside boolean, size bigint, differs array<bigint>"), "differences")
+    each = found.select("doc_id", "family", "component", "outside", "size", F.size("differs").cast("bigint").alias("n"), F.explode("differs").alias("shingle"))
+    often = each.groupBy("family", "shingle").agg(F.count(F.lit(1)).alias("often"))
+    # ``left``: how many differences a pair can share at most if this is the rarest one that it shares.
+    rarest = F.row_number().over(Window.partitionBy("doc_id").orderBy("often", "shingle"))
+    each = stored(each.join(often, ["family", "shingle"]).withColumn("left", F.col("n") - rarest + 1).filter("often > 1"), "rarest")
+    side = lambda x: [F.col(c).alias(f"{x}_{c}") for c in ("component", "size", "n", "left")]
+    a = each.filter("outside").select("family", "shingle", F.col("doc_id").alias("a"), *side("a"))
+    b = each.filter(f"left * (100 + {percent}) > {percent} * n").select("family", "shingle", F.col("doc_id").alias("b"), *side("b"))
+    return a.join(b, ["family", "shingle"]).filter(
+        f"a_component != b_component and {percent} * greatest(a_size, b_size) <= 100 * least(a_size, b_size)"
+        f" and 2 * {percent} * least(a_left, b_left) >= {percent} * (a_n + b_n) - (100 - {percent}) * least(a_size, b_size)",
+    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _linked_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:

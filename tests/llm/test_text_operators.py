@@ -70,6 +70,24 @@ def test_a_long_chain_of_near_copies_stays_one_group(spark):
     assert {(r.doc_id, r.component_id) for r in got} == {(k, 0) for k in range(80)}
 
 
+def test_copies_of_edited_copies_are_found_in_split_families(spark):
+    # Made-up texts: edited copies of one text, and copies of these with further edits. The latter are
+    # similar enough to the copy that they were made from, but not to the first text or to other copies.
+    r = random.Random(3)
+    first = [f"w{i}" for i in range(400)]
+
+    def edited(words, n):
+        at = set(r.sample(range(5, 395, 6), n))
+        return [f"x{r.random()}" if i in at else w for i, w in enumerate(words)]
+
+    copies = [edited(first, 8) for _ in range(150)]
+    rows = [(k, " ".join(w)) for k, w in enumerate([first, *copies, *(edited(w, 9) for w in copies)])]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for block in (4096, 20):
+        got = near_copies.near_copies(table, words=3, percent=85, block=block, hubs=2).collect()
+        assert {(r.doc_id, r.component_id) for r in got} == {(k, 0) for k, _ in rows}
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, 7), (200, 201), (201, 200)]
     got = {r.id: r.component for r in connected(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
