@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dealtrail.llm import chat, exact_copies, languages, mixing, near_copies, nearest, packing, scoring, token_files, tokens, warc
 from dealtrail.llm.common import SPACE, keep_rows
@@ -210,21 +211,27 @@ def test_nearest_equals_brute_force(spark):
 
 def test_scores(docs, no_docs, texts):
     train = docs.filter("doc_id % 4 != 1")
-    got = scoring.score_documents(docs, train, most_words=50, most_nodes=5000).collect()
+    got = scoring.score_documents(docs, train, most_words=50, most_grams=5000).collect()
     word = lambda t: [*as_bytes(t).lower().split(), b"\n"]
     counts = Counter(w for x in texts if x[0] % 4 != 1 for w in word(x[1]))
     n, v = sum(counts.values()), len(counts)
     want = sorted((x[0], len(w := word(x[1])), sum(k in counts for k in w), n, round(sum(math.log10((counts[k] + 1) / (n + v + 1)) for k in w), 6)) for x in texts)
     assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in got) == want
     assert all(r.score < 0 for r in got)
+    # Every context counts, whether its grams are broadcast or joined.
+    whole = scoring.score_documents(docs, train).collect()
+    assert sorted((r.doc_id, r.score) for r in got) == [(k, pytest.approx(x)) for k, x in sorted((r.doc_id, r.score) for r in whole)]
     assert scoring.score_documents(no_docs, no_docs).count() == 0
 
 
-def test_context_tree_gives_a_distribution(docs):
-    tree = scoring.learn_tree(scoring.count_training(docs).filter("not word").select("key", "n"))
-    for context in (b"the i", b"\0\0\0\0\0", b"zzzzz"):
-        g = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
-        assert (10.0 ** tree(g).astype(float)).sum() == pytest.approx(1, abs=1e-4)
+def test_context_tree_gives_a_distribution(spark, docs):
+    counts = scoring.count_training(docs).filter("not word").select("key", "n", F.lit(0).cast("bigint").alias("uses"))
+    contexts = (b"the i", b"\0\0\0\0\0", b"zzzzz")
+    asked = [(int.from_bytes(c + bytes([b]), "big"), 0, 1) for c in contexts for b in range(256)]
+    both = counts.unionByName(spark.createDataFrame(asked, counts.schema)).groupBy("key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+    got = {r.key: r.score for r in scoring.score_grams(both).collect()}
+    for c in contexts:
+        assert sum(10.0 ** got[int.from_bytes(c + bytes([b]), "big")] for b in range(256)) == pytest.approx(1, abs=1e-4)
 
 
 def test_archives_round_trip(spark):
