@@ -77,19 +77,29 @@ def confirmed(ids: list[int], sets: list[np.ndarray], percent: int) -> list[int]
 
     Every pair that could be linked is compared on its full sets unless its documents are connected
     already. Documents close to most others come first, since they connect most of a family.
+    Linked documents have one of their rarest shingles in common, so only such pairs are compared.
     """
     order = np.arange(len(ids))
     group = order.copy()
     sizes = np.array([len(x) for x in sets])
     signs = np.stack([signature(x) for x in sets])
-    # Four standard deviations below the share of components in which a linked pair agrees.
-    share = percent / 100
-    least = share - 4 * (share * (1 - share) / COMPONENTS) ** 0.5
+    shingles, often = np.unique(np.concatenate(sets), return_counts=True)
+    rarest = []
+    for x in sets:
+        at = np.searchsorted(shingles, x)
+        rarest.append(at[np.argsort(often[at], kind="stable")[: len(x) - (percent * len(x) + 99) // 100 + 1]])
+    held = np.concatenate(rarest)
+    holders = np.repeat(order, [len(x) for x in rarest])[np.argsort(held, kind="stable")]
+    ends = np.cumsum(np.bincount(held, minlength=len(shingles)))
     centre = np.array([np.bincount(c, minlength=256).argmax() for c in signs.T], np.uint8)
     for h in np.argsort(-(signs == centre).sum(axis=1), kind="stable").tolist():
         near = (group != group[h]) & (np.minimum(sizes, sizes[h]) * 100 >= percent * np.maximum(sizes, sizes[h]))
-        others = np.flatnonzero(near)
-        others = others[(signs[others] == signs[h]).mean(axis=1) >= least]
+        if not near.any():
+            continue
+        shares = np.zeros(len(ids), bool)
+        for k in rarest[h].tolist():
+            shares[holders[ends[k - 1] if k else 0 : ends[k]]] = True
+        others = np.flatnonzero(near & shares)
         if not len(others):
             continue
         joined = np.concatenate([sets[k] for k in others])

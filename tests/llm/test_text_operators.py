@@ -89,6 +89,14 @@ def test_copies_of_edited_copies_are_found_in_split_families(spark):
         assert {(r.doc_id, r.component_id) for r in got} == {(k, 0) for k, _ in rows}
 
 
+def test_a_link_does_not_depend_on_signatures(monkeypatch):
+    # Signatures that agree nowhere stand for the rare pair whose signatures mislead.
+    signs = iter(range(2))
+    monkeypatch.setattr(near_copies, "signature", lambda x: np.full(near_copies.COMPONENTS, next(signs), np.uint8))
+    sets = [np.arange(100, dtype=np.uint64), np.arange(5, 105, dtype=np.uint64)]
+    assert near_copies.confirmed([7, 3], sets, 85) == [3, 3]
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, 7), (200, 201), (201, 200)]
     got = {r.id: r.component for r in connected(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
