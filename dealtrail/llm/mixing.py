@@ -89,6 +89,9 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most: in
                 if budget[x] > r["words"] / 2:
                     below[x] += 1 << shift
                 del budget[x]
+    for x in total:
+        if below[x] == 1 << _BITS:  # the budget takes every document once more
+            whole[x], below[x] = whole[x] + 1, 0
     return spark.createDataFrame([(x, total[x], target[x], whole[x], below[x]) for x in total], _PLAN)
 
 

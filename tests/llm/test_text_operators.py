@@ -185,6 +185,18 @@ def test_mix_meets_its_targets(docs, no_docs, texts):
     assert mixing.mix_documents(no_docs).count() == 0
 
 
+@pytest.mark.parametrize(("size", "times"), [(101, 1), (51, 2)])
+def test_mix_takes_a_whole_source_where_its_target_is_just_below(spark, size, times):
+    # Of 300 words, source "a" should give 100. Its last document in order of positions is long and
+    # stands at the very end, so taking it comes nearer to the target than leaving it out.
+    place = spark.range(20_000).select(F.col("id").alias("doc_id")).select("doc_id", mixing.position().alias("p"))
+    last = place.orderBy(F.desc("p")).first().doc_id
+    rows = [(k, "w " * 3, "a") for k in range(1, (size - 21) // 3 + 1) if k != last]
+    rows += [(last, "w " * (size - 3 * len(rows)), "a"), (30_000, "w " * (300 - size), "b")]
+    got = mixing.mix_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert {r.taken // r.size for r in got if r.doc_id != 30_000} == {times}
+
+
 def test_languages_of_held_out_texts(docs, no_docs):
     known = languages.learn_languages(docs.filter("doc_id % 3 != 0"))
     got = languages.identify(docs.filter("doc_id < 120 and doc_id % 3 = 0"), known).collect()
