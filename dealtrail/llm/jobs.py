@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealtrail.llm import exact_copies, languages, mixing, near_copies, nearest, packing, scoring, token_files, warc
+from dealtrail.llm import (
+    exact_copies, fill_middle, filter_audit, jaccard_join, languages, mixing, near_copies, nearest, packing, scoring, token_files, warc,
+)
 from dealtrail.sources.tables import read_table
 
 
@@ -69,3 +71,20 @@ def scoring_job(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return scoring.score_documents(docs, docs.filter(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents connected by links of at least 90% of their three-word shingles."""
+    return jaccard_join.similar_documents(read_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def fill_middle_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in its fill-in-the-middle form, with digests of that and of the text restored from it."""
+    made = fill_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restored("output", "form"), 256).alias("restored_sha256"))
+
+
+def filter_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in each of their 120 orders, per source."""
+    return filter_audit.filter_audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), filter_audit.quality_filters())
