@@ -67,7 +67,6 @@ JOBS: dict[str, Job] = {
     "building_register": properties.building_register_job,
     "comparable_sales": properties.comparable_sales_job,
     "conflicting_sale_prices": properties.conflicting_sale_prices_job,
-    "page_release_latency": walk.release_latency_job,
     "snapshot_health": snapshots.snapshot_health_job,
     "latest_snapshot": snapshots.latest_snapshot_job,
     "restore_state": snapshots.restore_state_job,
@@ -79,6 +78,7 @@ JOBS: dict[str, Job] = {
     "cross_neighborhood_duplicates": exports.cross_neighborhood_duplicates_job,
     "write_combined": publish.write_combined_job,
     "export_by_neighborhood": publish.export_by_neighborhood_job,
+    "refresh_exports": publish.refresh_exports_job,
     "export_roundtrip": publish.export_roundtrip_job,
     "source_locator": worklist.source_locator_job,
     "stream_dedup": dedup.stream_dedup_job,

@@ -16,7 +16,7 @@ from dealtrail.plans.exports import combine_exports
 from dealtrail.plans.resume import RESUME_ORDER, new_deals, restore, resumed_deals
 from dealtrail.schema import ARRIVAL_ORDER, DETAIL_FIELDS, HEBREW_HEADERS, KEY_FIELDS, NEIGHBORHOOD_HEADER, RECORD_FIELDS
 from dealtrail.session import fresh_output
-from dealtrail.sinks.csv_export import WRITE_OPTIONS, read_by_neighborhood, with_bom, write_by_neighborhood
+from dealtrail.sinks.csv_export import WRITE_OPTIONS, CsvFolder, with_bom
 from dealtrail.sources.tables import read_table
 
 DETAILS = [name for name, _ in DETAIL_FIELDS]
@@ -77,7 +77,7 @@ def city_dataset(snapshot_files: DataFrame, areas: DataFrame, captured: DataFram
     """A whole run for the listed neighborhoods: restore, collect, export and combine per city.
 
     Writes under ``out_dir``: the deals (``deals``), one CSV dataset per neighborhood
-    (``neighborhoods``), one per city with a neighborhood column (``cities``), and the rows per
+    (``neighborhoods-*``), one per city with a neighborhood column (``cities``), and the rows per
     neighborhood file with each city's totals (``report``). Returns the deals.
     """
     spark = areas.sparkSession
@@ -86,13 +86,14 @@ def city_dataset(snapshot_files: DataFrame, areas: DataFrame, captured: DataFram
     fresh = new_deals(state, captured.join(listed, "neighborhood", "left_semi"))
     resumed_deals(state, fresh).join(listed, "neighborhood").write.parquet(f"{out_dir}/deals")
     deals = spark.read.parquet(f"{out_dir}/deals")
-    write_by_neighborhood(deals, f"{out_dir}/neighborhoods", order=RESUME_ORDER)
+    exported = CsvFolder(spark, out_dir, "neighborhoods")
+    exported.write_neighborhoods(deals, RESUME_ORDER)
     headers = [NEIGHBORHOOD_HEADER, *[HEBREW_HEADERS[f] for f in RECORD_FIELDS]]
     combined = deals.select(F.col("city").alias("city"), *RESUME_ORDER, *[
         F.col(c).alias(h) for c, h in zip(["neighborhood", *RECORD_FIELDS], with_bom(headers), strict=True)])
     order = ["city", f"`{with_bom(headers)[0]}`", *RESUME_ORDER]
     combined.repartitionByRange(*order).sortWithinPartitions(*order).drop(*RESUME_ORDER).write.partitionBy("city").options(**WRITE_OPTIONS).csv(f"{out_dir}/cities")
-    files = read_by_neighborhood(spark, f"{out_dir}/neighborhoods").groupBy("neighborhood").agg(F.count(F.lit(1)).alias("rows")).join(listed, "neighborhood")
+    files = exported.neighborhoods().groupBy("neighborhood").agg(F.count(F.lit(1)).alias("rows")).join(listed, "neighborhood")
     totals = files.groupBy("city").agg(F.sum("rows").alias("total_in")).join(
         deals.groupBy("city").agg(F.count(F.lit(1)).alias("total_out")), "city")
     files.join(totals, "city").write.parquet(f"{out_dir}/report")

@@ -4,21 +4,21 @@ Each part file starts with the BOM and the header (the BOM is carried as the fir
 the first column name). Values are quoted where needed with doubled quotes, white space is kept,
 and NULL and ``""`` are both written as an empty field.
 
-Writers only append: each write adds a new ``version=`` folder (a UTC timestamp, so versions sort
-in time order) and readers return the newest version, so a rewrite replaces what readers see
-without deleting earlier files. Old versions are left for the owner of the folder to remove.
+A :class:`CsvFolder` keeps one current copy of what it holds: writing a neighborhood or a dataset again
+replaces its files, and all others keep theirs. It only replaces files that it wrote itself, so it always
+starts with a new folder.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dealtrail.schema import ARRIVAL_ORDER, HEBREW_HEADERS, RECORD_FIELDS
+from dealtrail.session import shared_dir
 
 BOM = "﻿"
 
@@ -44,68 +44,51 @@ READ_OPTIONS = {
 }
 
 
-def new_version() -> str:
-    """A version name that sorts after every earlier one."""
-    return "v" + datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+def with_bom(columns: list[str]) -> list[str]:
+    """Column names with the BOM prefixed to the first, so every part file starts with it."""
+    return [BOM + columns[0], *columns[1:]] if columns else columns
 
 
-def newest(df: DataFrame, group: list[str]) -> DataFrame:
-    """Rows of the newest ``version`` within each group (all rows when ``group`` is empty)."""
-    latest = (df.groupBy(*group) if group else df.groupBy()).agg(F.max("version").alias("version"))
-    return df.join(latest, [*group, "version"], "left_semi")
+class CsvFolder:
+    """A new folder of CSV files under ``parent`` (the session's shared folder if not given)."""
 
+    def __init__(self, spark: SparkSession, parent: str | None = None, name: str = "csv"):
+        self.spark = spark
+        self.path = f"{(parent or shared_dir(spark)).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
-def with_bom(columns: list[str]) -> list[str]:
-    """Column names with the BOM prefixed to the first, so every part file starts with it."""
-    return [BOM + columns[0], *columns[1:]] if columns else columns
+    def write_neighborhoods(self, deals: DataFrame, order: list[str] = ARRIVAL_ORDER, fields: list[str] = RECORD_FIELDS) -> None:
+        """Write the CSV of each neighborhood in ``deals``, in place of the one before.
+
+        Rows are range-partitioned over (neighborhood, order). A neighborhood is one file unless it is so
+        large that Spark gives it to several tasks; its files, read in name order, are then in ``order``.
+        """
+        headers = [HEBREW_HEADERS[f] for f in fields]
+        out = deals.select(
+            "neighborhood", *order, *[F.col(f).cast("string").alias(h) for f, h in zip(fields, with_bom(headers), strict=True)])
+        out = out.repartitionByRange("neighborhood", *order).sortWithinPartitions("neighborhood", *order).drop(*order)
+        # Replaces the folders of the neighborhoods that are written, and no others.
+        (out.write.partitionBy("neighborhood").mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .options(**WRITE_OPTIONS).csv(self.path))
 
+    def neighborhoods(self, fields: list[str] = RECORD_FIELDS) -> DataFrame:
+        return read_by_neighborhood(self.spark, self.path, fields)
 
-def write_by_neighborhood(
-    deals: DataFrame, path: str, order: list[str] = ARRIVAL_ORDER, fields: list[str] = RECORD_FIELDS,
-    single_file: bool = False,
-) -> str:
-    """Write one CSV dataset per neighborhood under ``path/neighborhood=<name>/version=<v>/``.
-
-    Only the neighborhoods present get a new version; readers of the others still see theirs. Rows
-    are range-partitioned over (neighborhood, order), so a large neighborhood is written by many
-    tasks and its part files, read in name order, are in ``order``. ``single_file`` writes one
-    file per neighborhood instead, which puts each neighborhood in one task.
-    """
-    version = new_version()
-    headers = [HEBREW_HEADERS[f] for f in fields]
-    out = deals.select(
-        "neighborhood", *order, *[F.col(f).cast("string").alias(h) for f, h in zip(fields, with_bom(headers))]
-    ).withColumn("version", F.lit(version))
-    if single_file:
-        out = out.repartition("neighborhood")
-    else:
-        n = int(deals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(n, "neighborhood", *order)
-    out = out.sortWithinPartitions("neighborhood", *order).drop(*order)
-    out.write.partitionBy("neighborhood", "version").mode("append").options(**WRITE_OPTIONS).csv(path)
-    return version
+    def write_dataset(self, df: DataFrame, name: str, columns: list[str]) -> int:
+        """Write ``columns`` of ``df`` as the dataset ``name``, in place of the one before; return the rows written."""
+        rows = Observation()
+        out = df.select(*[F.col(f"`{c}`").cast("string").alias(h) for c, h in zip(columns, with_bom(columns), strict=True)])
+        out.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite").options(**WRITE_OPTIONS).csv(f"{self.path}/{name}")
+        return rows.get["n"]
 
 
 def read_by_neighborhood(spark: SparkSession, path: str, fields: list[str] = RECORD_FIELDS) -> DataFrame:
-    """Newest version of each neighborhood's export, columns checked against the Hebrew headers by name."""
-    schema = StructType(
-        [StructField(HEBREW_HEADERS[f], StringType()) for f in fields]
-        + [StructField("neighborhood", StringType()), StructField("version", StringType())]
-    )
+    """Every neighborhood's exported deals, columns checked against the Hebrew headers by name."""
+    schema = StructType([StructField(HEBREW_HEADERS[f], StringType()) for f in fields] + [StructField("neighborhood", StringType())])
     df = spark.read.options(**READ_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)
-    return newest(df, ["neighborhood"]).select("neighborhood", *[F.col(HEBREW_HEADERS[f]).alias(f) for f in fields])
-
-
-def write_csv_dataset(df: DataFrame, path: str, columns: list[str]) -> str:
-    """Write ``columns`` of ``df`` as a new version of the CSV dataset at ``path`` (header and BOM per part)."""
-    version = new_version()
-    out = df.select(*[F.col(f"`{c}`").cast("string").alias(h) for c, h in zip(columns, with_bom(columns))])
-    out.write.mode("append").options(**WRITE_OPTIONS).csv(f"{path.rstrip('/')}/version={version}")
-    return version
+    return df.select("neighborhood", *[F.col(HEBREW_HEADERS[f]).alias(f) for f in fields])
 
 
 def read_csv_dataset(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Newest version of a CSV dataset written by :func:`write_csv_dataset`, header names checked."""
-    schema = StructType([StructField(c, StringType()) for c in columns] + [StructField("version", StringType())])
-    df = spark.read.options(**READ_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)
-    return newest(df, []).drop("version")
+    """A dataset that :meth:`CsvFolder.write_dataset` wrote, header names checked."""
+    schema = StructType([StructField(c, StringType()) for c in columns])
+    return spark.read.options(**READ_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)

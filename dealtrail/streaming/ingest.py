@@ -1,30 +1,30 @@
 """Streaming ingest of captured runs into an append-only deal table.
 
 Input is a folder of run bundles: Parquet files whose rows are the captures of whole runs, one
-``kind`` per source table (``run``, ``page``, ``row``, ``panel``). Each micro-batch runs the batch
-collection plan over its runs (page walk, history, first-wins), drops deals that the table already
-holds from the same or an earlier place in collection order, and appends the rest.
+``kind`` per source table (``run``, ``page``, ``row``, ``panel``), in the order in which runs arrive.
 
-Runs may arrive in any order. When an earlier run arrives late, its copy of a deal is appended too,
-and readers take the first copy in collection order, so the result does not depend on arrival.
+Two streams follow each other. The first runs the batch collection plan over each micro-batch (page
+walk, history, first-wins) and keeps the deals found, one file per write task, visible as soon as the
+task ends; a batch that is replayed adds the same deals again, which changes nothing. The second holds
+each deal until no earlier run can arrive any more and then appends it to the deal table, once.
 
-That also makes every appended row safe to keep: rows of a batch that stopped half-way are right as
-they stand, and the replay of the batch adds only what is missing. Each write task therefore
-publishes its rows as soon as it ends (about ``commit_every`` deals or fewer at a time) instead of at the
-end of the batch, and no file is ever rewritten or removed.
+A run that arrives later than allowed is kept apart. What it would have changed goes to a corrections
+table, so the deal table is never reopened.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
+from dealtrail.operators.dedup import first_per_key
 from dealtrail.plans.collection import COLLECTION_ORDER, cells_candidates, first_wins, select_runs
 from dealtrail.session import stored
+from dealtrail.streaming.release import first_deals
 
 BUNDLE_SCHEMA = StructType([
     StructField("kind", StringType()),
@@ -56,13 +56,23 @@ PANEL_COLUMNS = ["neighborhood", "run_id", "page_num", "row_idx", "detail_cells"
 INGEST_COLUMNS = ["neighborhood", "record_hash", "deal_date", "price", "run_id", "page_num", "row_idx",
                   "deal_idx", "started_at"]
 
-# The deal table, read with its schema so that partition values keep their types.
-DEALS_SCHEMA = StructType([
+_DEAL = [
     StructField("record_hash", StringType()), StructField("deal_date", StringType()),
     StructField("price", StringType()), StructField("run_id", LongType()), StructField("page_num", IntegerType()),
     StructField("row_idx", IntegerType()), StructField("deal_idx", IntegerType()),
     StructField("started_at", TimestampType()), StructField("neighborhood", StringType()),
-])
+]
+
+# The tables of an ingest, read with their schemas so that partition values keep their types.
+TABLES = {
+    "found": StructType([*_DEAL, StructField("late", BooleanType())]),
+    "runs": StructType([StructField("run_id", LongType()), StructField("started_at", TimestampType()),
+                        StructField("arrived_at", TimestampType()), StructField("late", BooleanType()), StructField("batch", LongType())]),
+    "deals": StructType(_DEAL),
+    "corrections": StructType([*_DEAL, StructField("replaced_run_id", LongType())]),
+}
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Rows of a finished write task become visible at once, not when the whole write ends.
 PUBLISH_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
@@ -109,67 +119,71 @@ def split_bundle(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, Dat
     )
 
 
-def not_yet_held(deals: DataFrame, table: DataFrame) -> DataFrame:
-    """Deals that ``table`` lacks, or holds only from a later place in collection order."""
-    held = table.select(
-        F.col("neighborhood").alias("_neighborhood"), F.col("record_hash").alias("_hash"),
-        F.struct(*COLLECTION_ORDER).alias("_place"))
-    same = (F.col("neighborhood") == F.col("_neighborhood")) & (F.col("record_hash") == F.col("_hash"))
-    return deals.join(held, same & (F.col("_place") <= F.struct(*COLLECTION_ORDER)), "left_anti")
+def _if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, empty before anything was written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 class IngestStream:
-    """The ingest query: bundle files at ``source_dir`` (a folder or a glob of folders), deal table
-    and checkpoint in ``out_dir``.
+    """The ingest: bundle files at ``source_dir`` (a folder or a glob of folders), tables and
+    checkpoints in ``out_dir``. A new object for the same folders goes on where the last one stopped.
 
-    ``commit_every`` is about the most new deals that one write task holds back. Each such step is a
-    file, so raise it (to 100,000 or more) where a batch brings many millions of deals.
+    ``allowed_delay`` is how many seconds after a run's start others may have started before it arrives and still
+    wait for it. ``commit_every`` is about the most new deals of a neighborhood that one write task holds
+    back; raise it (to 100,000 or more) where a batch brings many millions of deals.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int = 1,
-                 commit_every: int = 100):
-        self.spark = spark
-        self.source_dir = source_dir
-        self.deals_path = f"{out_dir.rstrip('/')}/deals"
-        self.checkpoint = f"{out_dir.rstrip('/')}/_checkpoint"
-        self.max_files = max_files_per_trigger
-        self.commit_every = commit_every
-
-    def _table(self) -> DataFrame | None:
-        """All appended rows; None before the first."""
-        try:
-            return self.spark.read.schema(DEALS_SCHEMA).parquet(self.deals_path)
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+                 commit_every: int = 100, allowed_delay: int = 7 * 86_400):
+        self.spark, self.source_dir, self.out = spark, source_dir, out_dir.rstrip("/")
+        self.max_files, self.commit_every, self.allowed_delay = max_files_per_trigger, commit_every, allowed_delay
+
+    def _table(self, name: str) -> DataFrame:
+        return _if_exists(self.spark, f"{self.out}/{name}", TABLES[name])
+
+    def _with_lateness(self, runs: DataFrame, pages: DataFrame, batch_id: int) -> DataFrame:
+        """``runs`` that have pages, with ``late``: a run that started more than the allowed delay later
+        arrived before. A run arrives with its last page."""
+        arrival = pages.groupBy("run_id", "page_num").agg(F.min("captured_at").alias("at")).groupBy("run_id").agg(F.max("at").alias("arrived_at"))
+        before = self._table("runs").filter(F.col("batch") < batch_id).agg(F.max("started_at")).first()[0]
+        # One row per run of the batch.
+        earlier = Window.orderBy(F.unix_micros("arrived_at")).rangeBetween(Window.unboundedPreceding, -1)
+        newest = F.greatest(F.max("started_at").over(earlier), F.lit(before).cast("timestamp"))
+        gap = F.unix_micros(newest) - F.unix_micros("started_at")
+        return runs.join(arrival, "run_id").withColumn("late", F.coalesce(gap > self.allowed_delay * 1_000_000, F.lit(False)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the deals of one micro-batch that the table does not hold yet."""
+        """Keep the deals of one micro-batch, on-time and late runs apart."""
         batch = batch.persist()
         try:
             runs, pages, rows, panels = split_bundle(batch)
-            cands = cells_candidates(select_runs(runs, None, mode=None, storage="cells"), pages, rows, panels)
-            new = first_wins(cands).select(*INGEST_COLUMNS)
-            table = self._table()
-            if table is not None:
-                # One row per neighborhood of the batch; the table is partitioned by it, so only
-                # the folders of these neighborhoods are read.
-                names = [r.neighborhood for r in runs.select("neighborhood").distinct().collect()]
-                new = not_yet_held(new, table.filter(F.col("neighborhood").isin(names)))
-            new = stored(new, "new-deals")
+            timed = stored(self._with_lateness(runs, pages, batch_id), "timed-runs")
+            deals = cells_candidates(select_runs(runs, None, mode=None, storage="cells"), pages, rows, panels)
+            found = first_per_key(deals.join(timed.select("run_id", "late"), "run_id"), ["late", "neighborhood", "record_hash"], COLLECTION_ORDER)
+            found = stored(found.select(*INGEST_COLUMNS, "late"), "found-deals")
         finally:
             batch.unpersist()
-        # Ranges of half the step leave room for uneven ranges; a large neighborhood gets many.
-        steps = new.count() * 2 // self.commit_every + 1
-        (new.repartitionByRange(steps, "neighborhood", "record_hash").write.options(**PUBLISH_PER_TASK)
-            .partitionBy("neighborhood").mode("append").parquet(self.deals_path))
-
-    def run(self, stop_after_batches: int | None = None) -> None:
-        """Process all available input (``availableNow``), or stop after some batches to test restarts."""
+        most = found.groupBy("neighborhood").count().agg(F.max("count")).first()[0] or 0
+        # Fingerprints are spread evenly; some room is left for chance.
+        (found.repartitionByRange(most * 5 // 4 // self.commit_every + 1, "record_hash").write.options(**PUBLISH_PER_TASK)
+            .partitionBy("late").mode("append").parquet(f"{self.out}/found"))
+        timed.select("run_id", "started_at", "arrived_at", "late", F.lit(batch_id).cast("bigint").alias("batch")).write.mode("append").parquet(f"{self.out}/runs")
+
+    def run(self) -> None:
+        """Process all available input and append to the deal table what is settled."""
+        self.collect()
+        self.release()
+
+    def collect(self, stop_after_batches: int | None = None) -> None:
+        """Keep the deals of all available input, or stop after some batches to test restarts."""
         src = (self.spark.readStream.schema(BUNDLE_SCHEMA).option("maxFilesPerTrigger", self.max_files)
                .parquet(self.source_dir))
-        writer = src.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
+        writer = src.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.out}/_checkpoint/collect")
         if stop_after_batches is None:
             writer.trigger(availableNow=True).start().awaitTermination()
             return
@@ -179,17 +193,52 @@ class IngestStream:
                 q.awaitTermination(0.5)
                 progress = q.recentProgress
                 done = sum(1 for p in progress if p.get("numInputRows", 0) > 0)
-                if done >= stop_after_batches or not q.isActive:
+                idle = progress and not q.status["isDataAvailable"] and not q.status["isTriggerActive"]
+                if done >= stop_after_batches or idle or not q.isActive:
                     break
         finally:
             q.stop()
 
+    def release(self) -> None:
+        """Append to the deal table what no earlier run can change any more.
+
+        All deals found since the last time form one batch, so none can be overtaken by the watermark.
+        """
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", self.spark.conf.get("spark.sql.shuffle.partitions"))
+        session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+        found = session.readStream.schema(TABLES["found"]).parquet(f"{self.out}/found").filter("not late")
+        (first_deals(found.drop("late"), self.allowed_delay).select(*INGEST_COLUMNS).writeStream.format("parquet").outputMode("append")
+            .partitionBy("neighborhood").option("path", f"{self.out}/deals").option("checkpointLocation", f"{self.out}/_checkpoint/release")
+            .trigger(availableNow=True).start().awaitTermination())
+
+    def close(self) -> None:
+        """End the ingest: release all deals that still wait, and add the corrections.
+
+        Every run that arrives afterwards is late. Closing again adds the corrections of these.
+        """
+        last = self._table("runs").agg(F.max("started_at").alias("at")).filter("at is not null")
+        end = stored(last.select((F.col("at") + F.make_dt_interval(secs=F.lit(self.allowed_delay + 60))).alias("started_at")), "end")
+        end.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "started_at" else F.col("started_at") for f in TABLES["found"]
+                     if f.name != "late"], F.lit(False).alias("late")).write.partitionBy("late").mode("append").parquet(f"{self.out}/found")
+        end.select(F.lit(None).cast("bigint").alias("run_id"), "started_at", F.col("started_at").alias("arrived_at"), F.lit(False).alias("late"),
+                   F.lit(-1).cast("bigint").alias("batch")).write.mode("append").parquet(f"{self.out}/runs")
+        self.release()
+        known = self._table("corrections")
+        late = first_wins(self._table("found").filter("late")).select(*INGEST_COLUMNS).join(known, ["neighborhood", "record_hash"], "left_anti")
+        kept = self._table("deals").select("neighborhood", "record_hash", F.col("run_id").alias("replaced_run_id"), F.struct(*COLLECTION_ORDER).alias("_kept"))
+        new = late.join(kept, ["neighborhood", "record_hash"], "left").filter(F.col("_kept").isNull() | (F.struct(*COLLECTION_ORDER) < F.col("_kept")))
+        stored(new.select(*INGEST_COLUMNS, "replaced_run_id"), "new-corrections").write.mode("append").parquet(f"{self.out}/corrections")
+
+    def corrections(self) -> DataFrame:
+        """Deals that late runs add or put in place of a stored one, whose run is ``replaced_run_id``."""
+        return self._table("corrections")
+
     def deals(self) -> DataFrame:
-        """The deal table: per neighborhood and hash the first deal in collection order."""
-        table = self._table()
-        if table is None:
-            table = self.spark.createDataFrame([], DEALS_SCHEMA)
-        return first_wins(table).select(*INGEST_COLUMNS)
+        """The deal table with the corrections applied: per neighborhood and hash the first deal in
+        collection order."""
+        new = self.corrections()
+        return self._table("deals").select(*INGEST_COLUMNS).join(new, ["neighborhood", "record_hash"], "left_anti").unionByName(new.select(*INGEST_COLUMNS))
 
     def daily(self) -> DataFrame:
         """New deals per neighborhood and capture day (UTC date of the run's start)."""

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -23,8 +23,9 @@ from dealtrail.operators.pages import has_main_table
 from dealtrail.schema import MAX_PAGES
 from dealtrail.session import stored
 
-STATE_SCHEMA = "pages array<int>, good array<boolean>, nexts array<boolean>, released int, done boolean"
-OUTPUT_SCHEMA = "run_id long, page_num int"
+# ``latest`` is the last arrival among the released pages.
+STATE_SCHEMA = "pages array<int>, good array<boolean>, nexts array<boolean>, arrivals array<bigint>, released int, latest bigint, done boolean"
+OUTPUT_SCHEMA = "run_id long, page_num int, arrived_us long, released_us long"
 
 
 def walk_prefix(pages: dict[int, tuple[bool, bool]], released: int, max_pages: int) -> tuple[list[int], int, bool]:
@@ -52,36 +53,39 @@ def _release(max_pages: int):
     def release(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         run_id = int(key[0])
         if state.exists:
-            s_pages, s_good, s_next, released, done = state.get
+            *known, released, latest, done = state.get
         else:
-            s_pages, s_good, s_next, released, done = [], [], [], 0, False
-        pages = {int(p): (bool(g), bool(n)) for p, g, n in zip(s_pages or [], s_good or [], s_next or [])}
+            known, released, latest, done = [[]] * 4, 0, 0, False
+        pages = {int(p): (bool(g), bool(n), int(t)) for p, g, n, t in zip(*(x or [] for x in known), strict=True)}
         for pdf in batches:
             if done:
                 continue
-            for p, g, n in zip(pdf["page_num"], pdf["good"], pdf["has_next"]):
-                p, g, n = int(p), bool(g), bool(n)
+            for p, g, n, t in zip(pdf["page_num"], pdf["good"], pdf["has_next"], pdf["at"], strict=True):
+                p, g, n, t = int(p), bool(g), bool(n), int(t)
                 if p <= released:
                     continue
                 old = pages.get(p)
-                pages[p] = (g and old[0], n and old[1]) if old else (g, n)
+                pages[p] = (g and old[0], n and old[1], min(t, old[2])) if old else (g, n, t)
         new = []
         if not done:
-            new, released, done = walk_prefix(pages, released, max_pages)
-        if done:
-            state.update(([], [], [], released, True))
-        else:
-            keep = sorted(q for q in pages if q > released)
-            state.update((keep, [pages[q][0] for q in keep], [pages[q][1] for q in keep], released, False))
-        yield pd.DataFrame({"run_id": [run_id] * len(new), "page_num": new})
+            new, released, done = walk_prefix({p: x[:2] for p, x in pages.items()}, released, max_pages)
+        times = []
+        for p in new:
+            latest = max(latest, pages[p][2])
+            times.append(latest)
+        keep = [] if done else sorted(q for q in pages if q > released)
+        state.update((keep, *([pages[q][k] for q in keep] for k in range(3)), released, latest, done))
+        yield pd.DataFrame({"run_id": [run_id] * len(new), "page_num": new, "arrived_us": [pages[p][2] for p in new], "released_us": times})
 
     return release
 
 
 def stream_page_prefix(page_stream: DataFrame, runs: DataFrame, row_pages: DataFrame,
                        max_pages: int = MAX_PAGES) -> DataFrame:
-    """Released (run_id, page_num) of a stream of page captures.
+    """Released pages of a stream of page captures: run_id, page_num, arrived_us and released_us.
 
+    A page arrives with its first copy and is released when it and all pages before it have arrived, both
+    in microseconds by the capture times, so they do not depend on how rows fall into batches.
     ``runs`` (static) gives each run's storage; ``row_pages`` (static) holds once each (run_id,
     page_num) that has rows, which is what a table means for a cell run. For an HTML run the page's HTML must
     hold the result table.
@@ -91,7 +95,7 @@ def stream_page_prefix(page_stream: DataFrame, runs: DataFrame, row_pages: DataF
     pages = (
         page_stream.join(runs.select("run_id", "storage"), "run_id")
         .join(with_rows, ["run_id", "page_num"], "left")
-        .select("run_id", "page_num", (F.col("load_ok") & table).alias("good"), "has_next")
+        .select("run_id", "page_num", (F.col("load_ok") & table).alias("good"), "has_next", F.unix_micros("captured_at").alias("at"))
     )
     # Ship this module's state function by value, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -115,3 +119,19 @@ def run_page_prefix_stream(spark, source_dir: str, runs: DataFrame, row_pages: D
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.parquet(out)
+
+
+def release_latency(released: DataFrame, trigger_s: int = 3600) -> DataFrame:
+    """Pages arrived and released per trigger of ``trigger_s`` seconds (UTC clock), those still waiting at
+    its end and the longest wait in seconds among the pages released in it."""
+    def event(at: str, arrived: int, let_go: int, waited: Column) -> Column:
+        return F.struct(F.col(at).alias("at"), F.lit(arrived).alias("arrived"), F.lit(let_go).alias("released"), waited.alias("waited"))
+
+    waited = (F.col("released_us") - F.col("arrived_us")) / 1e6
+    events = released.select(F.inline(F.array(event("arrived_us", 1, 0, F.lit(None).cast("double")), event("released_us", 0, 1, waited))))
+    step = trigger_s * 1_000_000
+    triggers = events.groupBy(F.timestamp_micros(F.col("at") - F.pmod("at", F.lit(step))).alias("trigger_start")).agg(
+        F.sum("arrived").alias("arrived"), F.sum("released").alias("released"), F.max("waited").alias("max_delay_s"))
+    # One row per trigger is left, few enough to run through in order.
+    waiting = F.sum(F.col("arrived") - F.col("released")).over(Window.orderBy("trigger_start"))
+    return triggers.select("trigger_start", "arrived", "released", waiting.alias("waiting"), "max_delay_s")

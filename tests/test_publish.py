@@ -1,61 +1,88 @@
 """Writers: exports read back exactly, only present neighborhoods are replaced, snapshots restore."""
 
+import csv
+import io
 import os
+from collections import Counter
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import functions as F
 
 from dealtrail.operators.dedup import dedup_by_key
 from dealtrail.plans import exports, publish, worklist
-from dealtrail.schema import NEIGHBORHOOD_HEADER, RECORD_FIELDS
-from dealtrail.sinks.csv_export import read_by_neighborhood, read_csv_dataset, write_by_neighborhood
+from dealtrail.plans.incremental import candidates_of, new_deals
+from dealtrail.schema import KEY_FIELDS, NEIGHBORHOOD_HEADER, RECORD_FIELDS
+from dealtrail.sinks.csv_export import CsvFolder, read_by_neighborhood, read_csv_dataset
 from dealtrail.sinks.snapshots import restore_written, write_snapshots
 from dealtrail.sources.tables import read_table
 from tests.conftest import assert_same_rows, duck, rows_of_spark
 
 
-def test_export_roundtrip_law(spark, sf01, tmp_path):
-    got = publish.export_roundtrip(spark, read_table(spark, sf01, "deal_store"), str(tmp_path / "e")).collect()
+def test_export_roundtrip_law(spark, sf01):
+    got = publish.export_roundtrip(spark, read_table(spark, sf01, "deal_store")).collect()
     assert got and all(r.mismatched == 0 and r.written == r.read for r in got)
 
 
-def test_export_files_start_with_bom_and_header(spark, sf01, tmp_path):
-    path = str(tmp_path / "e")
-    write_by_neighborhood(dedup_by_key(read_table(spark, sf01, "deal_store")), path)
-    parts = [os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.endswith(".csv")]
-    assert parts
-    for p in parts:
-        with open(p, encoding="utf-8") as fh:
-            assert fh.readline().startswith("﻿כתובת,")
+def plain_read(path):
+    """(neighborhood, fields...) of every record in all CSV files under ``path``, and the files' bytes."""
+    rows, content = Counter(), {}
+    for folder, _, names in os.walk(path):
+        for n in names:
+            if n.endswith(".csv"):
+                content[f"{folder}/{n}"] = open(f"{folder}/{n}", "rb").read()
+                text = content[f"{folder}/{n}"].decode()
+                assert text.startswith("\ufeffכתובת,")
+                rows.update((unquote(folder.rpartition("neighborhood=")[2]), *r) for r in list(csv.reader(io.StringIO(text, newline="")))[1:])
+    return rows, content
 
 
 def test_only_present_neighborhoods_replaced(spark, sf01, tmp_path):
-    path = str(tmp_path / "e")
+    out = CsvFolder(spark, str(tmp_path))
     deals = dedup_by_key(read_table(spark, sf01, "deal_store"))
-    write_by_neighborhood(deals, path)
-    names = [r.neighborhood for r in deals.select("neighborhood").distinct().collect()]
-    one = names[0]
-    write_by_neighborhood(deals.filter(F.col("neighborhood") == one).limit(1), path)
-    back = read_by_neighborhood(spark, path)
-    counts = {r.neighborhood: r["count"] for r in back.groupBy("neighborhood").count().collect()}
-    want = {r.neighborhood: r["count"] for r in deals.groupBy("neighborhood").count().collect()}
-    assert counts[one] == 1
-    assert all(counts[n] == want[n] for n in names if n != one)
-
-
-def test_export_counts_match_sql(spark, sf01, tmp_path):
-    got = publish.export_deals(spark, read_table(spark, sf01, "deal_store"), str(tmp_path / "e"))
-    assert_same_rows(got, duck(sf01), publish.EXPORT_BY_NEIGHBORHOOD_SQL)
+    out.write_neighborhoods(deals)
+    before, files = plain_read(out.path)
+    assert before.total() == deals.count() and len(files) == deals.select("neighborhood").distinct().count()
+    one = deals.orderBy("neighborhood").first().neighborhood
+    out.write_neighborhoods(deals.filter(F.col("neighborhood") == one).limit(1))
+    after, left = plain_read(out.path)
+    assert sum(n for r, n in after.items() if r[0] == one) == 1
+    assert {r: n for r, n in after.items() if r[0] != one} == {r: n for r, n in before.items() if r[0] != one}
+    assert set(left.items()) - set(files.items()) == {x for x in left.items() if one in unquote(x[0])}
+
+
+def test_refreshed_exports_hold_one_current_copy(spark, tables, tmp_path):
+    store = read_table(spark, tables, "deal_store")
+    out = CsvFolder(spark, str(tmp_path))
+    out.write_neighborhoods(dedup_by_key(store))
+    _, files = plain_read(out.path)
+    added = new_deals(store, candidates_of(spark, tables, "id", work_list=False))
+    got = publish.refresh_exports(out, store, added)
+    again = rows_of_spark(got)
+    now, left = plain_read(out.path)
+    assert Counter(r[:-1] for r in again.elements()) == now
+    wanted = {(r.neighborhood, *(r[k] or "" for k in KEY_FIELDS)) for df in (store, added) for r in df.collect()}
+    keys = [(r.neighborhood, *(r[k] for k in KEY_FIELDS)) for r in got.collect()]
+    assert set(keys) == wanted and len(keys) == len(wanted)
+    gained = {r.neighborhood for r in added.collect()}
+    assert {r.neighborhood for r in got.filter("refreshed").collect()} == gained
+    assert all(left[f] == b for f, b in files.items() if unquote(f.split("neighborhood=")[1].split("/")[0]) not in gained)
+    assert rows_of_spark(publish.refresh_exports(out, store, added)) == again
+
+
+def test_export_counts_match_sql(spark, sf01):
+    assert_same_rows(publish.export_by_neighborhood_job(spark, sf01), duck(sf01), publish.EXPORT_BY_NEIGHBORHOOD_SQL)
 
 
 def test_write_combined_reads_back_exactly(spark, sf01, tmp_path):
     files = read_table(spark, sf01, "export_files")
-    out = str(tmp_path / "c")
-    manifest = publish.write_combined(spark, files, out).collect()
+    out = CsvFolder(spark, str(tmp_path))
+    publish.write_combined(files, out)
+    manifest = publish.write_combined(files, out).collect()  # in place of the first
     rows = exports.combine_exports(files)
     for m in manifest:
         assert m.columns[-1] == NEIGHBORHOOD_HEADER
-        back = read_csv_dataset(spark, f"{out}/{m.folder}", list(m.columns))
+        back = read_csv_dataset(spark, f"{out.path}/{publish.dataset_name(m.folder)}", list(m.columns))
         want = rows.filter(F.col("folder") == m.folder).select(
             *[F.coalesce(F.col("fields")[c], F.lit("")).alias(c) for c in m.columns[:-1]],
             F.col("neighborhood").alias(NEIGHBORHOOD_HEADER),
@@ -89,7 +116,7 @@ def test_publish_collection_writes_every_output(spark, sf01, tmp_path):
     deals = publish.publish_collection(spark, sf01, "id", out)
     n = deals.count()
     assert n > 0
-    csv = read_by_neighborhood(spark, f"{out}/csv")
+    csv = read_by_neighborhood(spark, f"{out}/csv-*")
     assert csv.count() == n
     audit = spark.read.parquet(f"{out}/audit").collect()
     assert sum(r.deals for r in audit) == n

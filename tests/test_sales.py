@@ -74,13 +74,6 @@ def test_details_come_from_the_first_opened_listing(spark, sf01):
     assert [r.filled for r in catalog.backfill_details(wanted, captured.limit(0)).collect()] == [False]
 
 
-def test_release_latency_laws(spark, tables):
-    rows = walk.release_latency_job(spark, tables).orderBy("trigger_start").collect()
-    n = walk.page_prefix_job(spark, tables).count()
-    assert sum(r.arrived for r in rows) == n == sum(r.released for r in rows)
-    assert rows[-1].waiting == 0 and all(r.waiting >= 0 and (r.max_delay_s is None) == (r.released == 0) for r in rows)
-
-
 def test_catalog_holds_every_stored_deal_once(spark, tables):
     deals = catalog.deal_catalog_job(spark, tables)
     keys = ["neighborhood", *KEY_FIELDS]
