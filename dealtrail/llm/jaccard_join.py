@@ -30,6 +30,10 @@ from dealtrail.operators.components import connected
 from dealtrail.session import stored
 
 
+# So many document ids (about 50 MB) are broadcast; more are joined by a shuffle.
+FEW_IDS = 2_000_000
+
+
 @lru_cache(maxsize=100_000)
 def cuts(size: int, percent: int) -> list[tuple[int, int, int]]:
     """How a set of ``size`` shingles is cut to meet linked sets: (class, blocks, blocks that may be empty).
@@ -159,7 +163,11 @@ def _links(docs: DataFrame, sets: DataFrame, met: DataFrame, words: int, percent
     own = members.filter("set != centre").select(*place, F.pmod(F.xxhash64("set"), F.col("parts")).cast("int").alias("part"), F.lit(False).alias("centre"))
     each = members.filter("set = centre").select(*place, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("centre"))
     compared = stored(own.unionByName(each), "compared")
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(compared, ["doc_id", "text_hash"])
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    wanted = compared.select("doc_id").distinct()
+    if wanted.count() <= FEW_IDS:  # then other documents' texts need not move
+        texts = texts.join(F.broadcast(wanted), "doc_id", "left_semi")
+    texts = texts.join(compared, ["doc_id", "text_hash"])
     apart = stored(differences(texts, words).withColumn("near", _linked("size", "centre_size", F.size("differs"), percent)), "differences")
     by_centre = apart.filter("near").join(centres, "family").select(F.col("set").alias("a"), F.col("centre").alias("b"))
     if apart.filter("not near").isEmpty():
@@ -171,8 +179,9 @@ def _further_links(apart: DataFrame, by_centre: DataFrame, percent: int) -> Data
     """``by_centre`` and the links of sets that are not near their family's centre.
 
     If x is such a set and y is linked with x, they have differences from the centre in common: at least
-    as many as x has beyond the most in which two linked sets differ, and at least one. So y has one of
-    x's other differences, and the rarest of these are looked up.
+    as many as x has beyond the most in which two linked sets differ, and at least one; and for y, more
+    than s / (1 + s) of its own, where s is the least similarity. So they share one of their rarest
+    differences. Where the first that they share stands in their order also limits how many can follow.
     """
     open_ = stored(apart.join(apart.filter("not near").select("family").distinct(), "family", "left_semi"), "open-families")
     each = open_.select("family", "set", "near", "size", F.size("differs").alias("n"), F.explode("differs").alias("shingle"))
@@ -184,13 +193,17 @@ def _further_links(apart: DataFrame, by_centre: DataFrame, percent: int) -> Data
     group = connected(by_centre.unionByName(_confirmed(star, open_, percent)), "groups")
     placed = shared.join(group, shared["set"] == group["id"], "left").withColumn("component", F.coalesce("component", "set"))
     mine = Window.partitionBy("set")
-    # Differences that no other set has come first in this order; they are not in the table.
-    rank = F.col("n") - F.count(F.lit(1)).over(mine) + F.row_number().over(mine.orderBy("often", "shingle"))
+    # ``left`` counts a difference and those behind it. The ones that no other set has stand in front.
+    left = F.count(F.lit(1)).over(mine) - F.row_number().over(mine.orderBy("often", "shingle")) + 1
+    ranked = placed.withColumn("left", left)
     needed = F.greatest(F.lit(1), F.col("n") - F.floor((100 - percent) * F.col("size") / percent))
-    side = lambda x: ["family", "shingle", F.col("set").alias(x), F.col("component").alias(f"component_{x}"), F.col("size").alias(f"size_{x}")]
-    looked_up = placed.filter("not near").withColumn("rank", rank).filter(F.col("rank") <= F.col("n") - needed + 1).select(*side("a"))
-    pairs = looked_up.join(placed.select(*side("b")), ["family", "shingle"]).filter(
-        f"component_a != component_b and {percent} * greatest(size_a, size_b) <= 100 * least(size_a, size_b)").select("a", "b").distinct()
+    side = lambda x: ["family", "shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("set", "component", "size", "n", "left")]]
+    x = ranked.filter("not near").filter(F.col("left") >= needed).select(*side("a"))
+    y = ranked.filter(f"left * (100 + {percent}) > {percent} * n").select(*side("b"))
+    pairs = x.join(y, ["family", "shingle"]).filter(
+        f"component_a != component_b and {percent} * greatest(size_a, size_b) <= 100 * least(size_a, size_b)"
+        f" and (100 + {percent}) * (n_a + n_b - 2 * least(left_a, left_b)) <= (100 - {percent}) * (size_a + size_b)"
+    ).select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct()
     return group.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(_confirmed(pairs, open_, percent))
 
 
