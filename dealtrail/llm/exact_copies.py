@@ -84,13 +84,13 @@ def exact_copies(docs: DataFrame, average: int = 4096, salts: int = 64) -> DataF
     Groups are counted per (recipe, salt) first, so a recipe that a third of all rows share is
     spread over ``salts`` parts in every shuffle.
     """
-    made = stored(recipes(docs, average), "recipes")
+    made = stored(recipes(docs, average).withColumn("row", F.monotonically_increasing_id()), "recipes")
     key = "digests" if identifiers_clash(made) else "ids"
     rows = made.select(
         "doc_id", "n_points", "text_sha256", "text_hash", F.col(key).alias("recipe"),
         F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int").alias("salt"),
-        # Tells apart rows that repeat an id; the order of equal rows does not matter.
-        F.struct((-F.col("n_points")).alias("n"), "doc_id", "text_hash").alias("place"),
+        # Rows that repeat both id and text differ in their number only.
+        F.struct((-F.col("n_points")).alias("n"), "doc_id", "row").alias("place"),
     )
     parts = rows.groupBy("recipe", "salt").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
     whole = Window.partitionBy("recipe")
