@@ -23,12 +23,20 @@ def rotation(size: int, seed: int = 0) -> np.ndarray:
 def codes(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Packed signs of the turned vectors, their lengths, and each unit vector's product with its
     own signs (scaled to length 1)."""
-    turned = vectors.astype(np.float32) @ turn
-    length = np.linalg.norm(turned, axis=1)
-    follow = np.abs(turned).sum(axis=1) / (length * turned.shape[1] ** 0.5)
+    unit, length = scaled(vectors)
+    turned = unit.astype(np.float32) @ turn
+    follow = np.abs(turned).sum(axis=1) / (np.linalg.norm(turned, axis=1) * turned.shape[1] ** 0.5)
     return np.packbits(turned >= 0, axis=1), length, follow
 
 
+def scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors at length 1, and their lengths, in double precision and without overflow on the way."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    unit = vectors / largest
+    length = np.linalg.norm(unit, axis=1, keepdims=True)
+    return unit / length, (length * largest)[:, 0]
+
+
 def products(a: np.ndarray, b: np.ndarray, row: np.ndarray, col: np.ndarray) -> np.ndarray:
     """Inner products of columns ``row`` of ``a`` and ``col`` of ``b``, added up in order of
     components, so that equal vectors get equal products."""
@@ -47,15 +55,20 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     turn = rotation(size)
     bits, length, follow = codes(vectors, turn)
     signs = (np.unpackbits(bits, axis=1, count=size).astype(np.float32) * 2 - 1) / size**0.5
-    signs *= (length / follow)[:, None]
-    error = length * np.sqrt(np.maximum(0, 1 - follow**2)) / follow * spread / max(1, size - 1) ** 0.5 + 1e-5 * length
+    # Estimates are in units of the longest vector and of the query, so that they fit single precision.
+    longest = length.max()
+    share = length / longest
+    kind = np.float32 if share.min() > 1e-30 else np.float64
+    signs = signs.astype(kind) * (share / follow).astype(kind)[:, None]
+    error = (share * (np.sqrt(np.maximum(0, 1 - follow**2)) / follow * spread / max(1, size - 1) ** 0.5 + 1e-5)).astype(kind)
     by_component = np.ascontiguousarray(vectors.T)
     first = 8 * k
     out = []
     for at in range(0, len(queries), 128):
         q = queries[at : at + 128]
         components = np.ascontiguousarray(q.T)
-        guess = (q.astype(np.float32) @ turn) @ signs.T
+        unit, query_length = scaled(q)
+        guess = (unit.astype(np.float32) @ turn).astype(kind) @ signs.T
         own = query_ids[at : at + 128, None] == ids
         guess[own] = -np.inf
         floor = np.full((len(q), 1), -np.inf)
@@ -64,8 +77,8 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
             row = np.repeat(np.arange(len(q)), first)
             exact = np.where(own[row, col.ravel()], -np.inf, products(components, by_component, row, col.ravel()))
             floor = np.partition(exact.reshape(-1, first), -k, axis=1)[:, -k, None]
-        guess += np.linalg.norm(q, axis=1).astype(np.float32)[:, None] * error
-        row, col = np.nonzero((guess >= floor.astype(np.float32)) & ~own)
+        guess += error
+        row, col = np.nonzero((guess >= (floor / query_length[:, None] / longest).astype(kind)) & ~own)
         exact = products(components, by_component, row, col)
         best = exact >= floor[row, 0]
         row, col, exact = row[best], col[best], exact[best]
@@ -77,10 +90,13 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Rows whose vector is not null or zero and has only finite components; adds ``size``."""
+    """Rows whose vector is not null or zero and has only finite components; adds ``size``.
+
+    Of rows that repeat an id, the one with the smallest vector counts, by the order of components.
+    """
     return vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).filter(
         "vec_id is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) "
-        "and exists(embedding, x -> x != 0)").withColumn("size", F.size("embedding"))
+        "and exists(embedding, x -> x != 0)").groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("size", F.size("embedding"))
 
 
 def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, spread: float = 3.5, query_block: int = 1024, block: int = 16384) -> DataFrame:
@@ -88,7 +104,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, spread: float =
     vec_id, score (in double precision). A query's own id is left out.
 
     Both inputs have vec_id and embedding. Null, zero and non-finite vectors take no part, and only
-    vectors of equal size are compared. Fewer candidates than ``k`` give fewer rows. All queries
+    vectors of equal size are compared. Rows that repeat an id count once (see :func:`usable`). Fewer candidates than ``k`` give fewer rows. All queries
     meet all vectors, in blocks of bounded size that tasks work through independently.
     """
     q, v = usable(queries), usable(vectors)

@@ -30,7 +30,8 @@ def test_exact_copies(docs, no_docs, texts):
     assert len(got) == len(texts)
     for r in got:
         same = groups[next(k for k in groups if hashlib.sha256(k).hexdigest() == r.text_sha256)]
-        assert (r.keep_id, r.group_size, r.kept) == (min(same)[1], len(same), r.doc_id == min(same)[1])
+        assert (r.keep_id, r.group_size) == (min(same)[1], len(same)) and (not r.kept or r.doc_id == r.keep_id)
+    assert Counter(r.text_sha256 for r in got if r.kept) == dict.fromkeys((r.text_sha256 for r in got), 1)
     kept = keep_rows(docs, exact_copies.exact_copies(docs).filter("kept"))
     assert kept.count() == len(groups) and kept.columns == docs.columns
     assert exact_copies.exact_copies(no_docs).count() == 0
@@ -229,6 +230,19 @@ def test_nearest_equals_brute_force(spark):
     assert hits >= 0.99 * total and 900 not in got
 
 
+def test_nearest_with_very_large_vectors_and_repeated_rows(spark):
+    r = np.random.default_rng(4)
+    vectors = r.standard_normal((300, 16)) * np.where(np.arange(300) % 50 == 3, 1e25, 1)[:, None]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + rows[:40], "vec_id bigint, embedding array<double>")
+    got = defaultdict(list)
+    for x in nearest.nearest(table.filter("vec_id % 20 = 0"), table, k=10).orderBy("query_id", "rank").collect():
+        got[x.query_id].append(x.vec_id)
+    for q in range(0, 300, 20):
+        score = vectors @ vectors[q]
+        assert got[q] == [i for i in np.lexsort((np.arange(300), -score)).tolist() if i != q][:10]
+
+
 def test_scores(docs, no_docs, texts):
     train = docs.filter("doc_id % 4 != 1")
     got = scoring.score_documents(docs, train, most_words=50, most_grams=5000).collect()
