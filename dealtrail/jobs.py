@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from dealtrail.plans import (
-    captures, catalog, collection, exports, html, incremental, market, models, properties, publish, resume, snapshots,
-    store, walk, worklist,
+    captures, catalog, collection, exports, html, incremental, market, models, properties, publish, resume, sales,
+    snapshots, store, walk, worklist,
 )
 from dealtrail.streaming import dedup
 
@@ -77,6 +77,7 @@ JOBS: dict[str, Job] = {
     "infer_types": exports.infer_types_job,
     "cross_neighborhood_duplicates": exports.cross_neighborhood_duplicates_job,
     "write_combined": publish.write_combined_job,
+    "sales_dataset": sales.sales_dataset_job,
     "export_by_neighborhood": publish.export_by_neighborhood_job,
     "refresh_exports": publish.refresh_exports_job,
     "export_roundtrip": publish.export_roundtrip_job,

@@ -44,3 +44,23 @@ def stream_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     if any(f.endswith("/deal_store.parquet") for f in spark.read.parquet(table).inputFiles()):
         return run_stream_dedup(spark, folder, out, glob="deal_store.parquet")
     return run_stream_dedup(spark, table, out)
+
+
+def remembered_fingerprints(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(neighborhood, record_hash) of every fingerprint in the saved state of a dedup stream that has stopped."""
+    return spark.read.format("statestore").load(f"{out_dir.rstrip('/')}/_checkpoint").select("key.neighborhood", "key.record_hash")
+
+
+def state_check(remembered: DataFrame, deals: DataFrame, emitted_again: DataFrame) -> DataFrame:
+    """Compare a dedup stream's state with the deals that it read, per neighborhood.
+
+    Counts fingerprints remembered, stored, missing from the state, extra in it, and emitted again when
+    the stream met the same deals once more; the last three are 0 when nothing was lost.
+    """
+    fp = F.coalesce(F.col("record_hash"), record_hash(*KEY_FIELDS)).alias("record_hash")
+    flag = lambda df, name: df.select("neighborhood", "record_hash", *[F.lit(name == n).alias(n) for n in ("state", "table", "again")])
+    rows = flag(remembered, "state").unionByName(flag(deals.select("neighborhood", fp), "table")).unionByName(flag(emitted_again, "again"))
+    each = rows.groupBy("neighborhood", "record_hash").agg(*[F.bool_or(n).alias(n) for n in ("state", "table")], F.count_if("again").alias("again"))
+    return each.groupBy("neighborhood").agg(
+        F.count_if("state").alias("remembered"), F.count_if("table").alias("stored"), F.count_if(F.expr("table and not state")).alias("missing"),
+        F.count_if(F.expr("state and not table")).alias("extra"), F.sum("again").alias("emitted_again"))
