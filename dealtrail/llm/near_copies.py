@@ -10,7 +10,7 @@ the full shingle sets. Texts move twice at most: read for the signature, and sen
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -119,7 +119,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, block: int =
 
     ``component_id`` is the smallest doc_id reachable over links; the document with that id is kept.
     Null texts and texts without words have no shingles and are linked with nothing. Rows that
-    repeat an id are one document of the graph. An empty table gives no rows.
+    repeat an id and its text are one document of the graph; rows that repeat an id with another text are
+    documents of their own. An empty table gives no rows.
 
     A family of more than ``block`` documents is compared in several tasks. The ``hubs`` documents
     nearest to the family's typical signature go to all of them and connect what belongs together.
@@ -127,6 +128,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, block: int =
     family that could be linked with them, so the result does not depend on ``block``.
     """
     signed = stored(signatures(docs, words), "signatures")
+    if not signed.groupBy("doc_id").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b")).filter("doc_id is not null and a != b").isEmpty():
+        return _with_own_ids(docs, signed, lambda d: near_copies(d, words, percent, block, hubs, salts))
     rows = signed.select(
         "doc_id", "n_shingles", "text_hash", F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int").alias("salt"),
         # Documents without shingles are groups of their own.
@@ -162,6 +165,19 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, block: int =
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash")
 
 
+def _with_own_ids(docs: DataFrame, signed: DataFrame, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``link`` applied to documents with an id for each distinct (doc_id, text), told in terms of doc_id."""
+    nodes = stored(signed.filter("doc_id is not null").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+                   .withColumn("node", F.monotonically_increasing_id()), "nodes")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    own = texts.join(nodes, (texts["doc_id"] == nodes["_id"]) & (texts["text_hash"] == nodes["_hash"]), "left")
+    found = stored(link(own.select(F.col("node").alias("doc_id"), "text")), "linked-nodes")
+    found = found.join(nodes, found["doc_id"] == nodes["node"], "left").select("_id", "n_shingles", F.col("component_id").alias("_component"), "text_hash")
+    least = found.groupBy("_component").agg(F.min("_id").alias("component_id")).withColumnRenamed("_component", "_of")
+    return found.join(least, found["_component"].eqNullSafe(least["_of"])).select(
+        F.col("_id").alias("doc_id"), "n_shingles", "component_id", F.col("_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash")
+
+
 def _blocks(families: DataFrame, signed: DataFrame, block: int, hubs: int) -> DataFrame:
     """doc_id, family, block: which documents are compared together."""
     size = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("n"))

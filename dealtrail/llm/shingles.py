@@ -18,18 +18,21 @@ def scrambled(x: np.ndarray) -> np.ndarray:
 
 
 class WordHashes:
-    """64-bit hashes of words; each distinct word is hashed once, in a cache of at most ``most``."""
+    """64-bit hashes of words; each distinct word is hashed once. The cache is emptied once its words hold ``most`` bytes."""
 
-    def __init__(self, most: int = 500_000):
-        self.most, self.cache = most, {}
+    def __init__(self, most: int = 8_000_000):
+        self.most, self.held, self.cache = most, 0, {}
 
     def __call__(self, words: list[bytes]) -> np.ndarray:
         try:
             return np.array([*map(self.cache.__getitem__, words)], np.uint64)
         except KeyError:
-            if len(self.cache) > self.most:
+            if self.held > self.most:
                 self.cache.clear()
-            self.cache.update((w, xxhash.xxh3_64_intdigest(w)) for w in set(words).difference(self.cache))
+                self.held = 0
+            new = set(words).difference(self.cache)
+            self.held += sum(map(len, new))
+            self.cache.update((w, xxhash.xxh3_64_intdigest(w)) for w in new)
         return np.array([*map(self.cache.__getitem__, words)], np.uint64)
 
 

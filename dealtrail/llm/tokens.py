@@ -16,23 +16,25 @@ class PieceEncoder:
     """Encodes texts with a ``tokenizers`` file that splits at word borders.
 
     ``encode`` returns the ids as little-endian unsigned 32-bit integers, equal to those of
-    ``Tokenizer.encode(text, add_special_tokens=False)`` with special tokens' strings taken as
-    ordinary text. Most words repeat, so a bounded cache of pieces saves most of the encoding.
+    ``Tokenizer.encode(text, add_special_tokens=False)``, so a text that spells out a special token has
+    that token's id there. Most words repeat, so a cache of pieces saves most of the encoding; it is emptied
+    once its pieces hold ``most`` characters.
     """
 
-    def __init__(self, path: str, cached_pieces: int = 1_000_000):
+    def __init__(self, path: str, most: int = 16_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.most = cached_pieces
+        self.most, self.held = most, 0
         self.cache: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [_BORDER.split(x) for x in texts]
-        if len(self.cache) > self.most:
+        if self.held > self.most:
             self.cache.clear()
+            self.held = 0
         new = list(set(chain.from_iterable(cut)).difference(self.cache))
+        self.held += sum(map(len, new))
         for k in range(0, len(new), 5_000):
             part = new[k : k + 5_000]
             for piece, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):

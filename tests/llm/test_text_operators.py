@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dealtrail.llm import chat, exact_copies, languages, mixing, near_copies, nearest, packing, scoring, token_files, tokens, warc
 from dealtrail.llm.common import SPACE, keep_rows
+from dealtrail.llm.shingles import WordHashes
 from dealtrail.operators.components import connected
 
 
@@ -63,6 +64,25 @@ def test_near_copies_equal_brute_force(docs, no_docs, texts):
     assert near_copies.near_copies(no_docs).count() == 0
 
 
+def test_an_id_with_several_texts_stands_for_several_documents(spark):
+    # Made-up texts: id 5 has a copy of document 1 and a text of its own, which document 9 copies.
+    one, other = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    rows = [(1, one), (5, one + " end"), (5, other), (5, other), (9, other + " end"), (None, "c d e f"), (7, None)]
+    got = near_copies.near_copies(spark.createDataFrame(rows, "doc_id bigint, text string"), words=3, percent=85).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got) == Counter(
+        [(1, 58, 1, True), (5, 59, 1, False), (5, 58, 5, True), (5, 58, 5, True), (9, 59, 5, False), (None, 2, None, True), (7, 0, 7, True)])
+
+
+def test_caches_hold_a_bounded_number_of_bytes(tokenizer_dir):
+    # Made-up texts without spaces are one word each.
+    hashes, encoder = WordHashes(most=10_000), tokens.PieceEncoder(f"{tokenizer_dir}/byte_bpe_50k.json", most=10_000)
+    for k in range(30):
+        text = f"{k}" * 3_000
+        hashes([text.encode()])
+        encoder.encode([text])
+        assert sum(map(len, hashes.cache)) <= 16_000 and sum(map(len, encoder.cache)) <= 16_000
+
+
 def test_a_long_chain_of_near_copies_stays_one_group(spark):
     # Each text is linked only with those next to it, and the family is split over many tasks.
     words = [f"w{i}" for i in range(2000)]
@@ -137,7 +157,6 @@ def test_cached_pieces_give_the_tokenizer_ids(texts, tokenizer_dir):
     odd = ["a  b", " a ", "a \n b", "it's a 's x", "日本 語 x", "Σ ΑΣ.", "a<|endoftext|> b", "1 2 33", "a b c", "a ́b", "\t", *(x[1] or "" for x in texts[:60])]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         plain = Tokenizer.from_file(f"{tokenizer_dir}/{name}")
-        plain.encode_special_tokens = True
         for text, ids in zip(odd, tokens.encoder(f"{tokenizer_dir}/{name}").encode(odd), strict=True):
             assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
