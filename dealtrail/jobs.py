@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from dealtrail.plans import (
-    captures, catalog, collection, exports, html, incremental, market, models, properties, publish, resume, sales,
+    captures, catalog, collection, exports, html, incremental, lost, market, models, properties, publish, resume, sales,
     snapshots, store, walk, worklist,
 )
 from dealtrail.streaming import dedup
@@ -53,6 +53,7 @@ JOBS: dict[str, Job] = {
     "sale_frequency": market.sale_frequency_job,
     "ppsqm_by_type_year": market.ppsqm_by_type_year_job,
     "capture_freshness": market.capture_freshness_job,
+    "lost_deals": lost.lost_deals_job,
     "append_to_store": incremental.append_to_store_job,
     "ingest_audit": incremental.ingest_audit_job,
     "run_summary": incremental.run_summary_job,

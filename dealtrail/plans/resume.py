@@ -18,11 +18,10 @@ from dealtrail.operators.dedup import anti_join_seen, dedup_by_key
 from dealtrail.operators.ordering import ordinal_within
 from dealtrail.plans.collection import COLLECTION_ORDER, first_wins
 from dealtrail.plans.incremental import candidates_of
-from dealtrail.plans.snapshots import bad_snapshot_files
+from dealtrail.plans.snapshots import newest_snapshots, parsed_once, restored_records
 from dealtrail.schema import KEY_FIELDS, RECORD_FIELDS
 from dealtrail.session import fresh_output, stored
 from dealtrail.sinks import snapshots as saved
-from dealtrail.sources.snapshots import parse_snapshots
 from dealtrail.sources.tables import read_table
 
 RESUME_COLUMNS = ["neighborhood", "record_hash", "source", *KEY_FIELDS]
@@ -38,11 +37,13 @@ class State:
     ``picks``: the snapshot restored (neighborhood, file_name, snapshot_ts, snapshot_num).
     ``records``: its records in list order (neighborhood, file_name, snapshot_num, pos, record).
     ``seen``: distinct fingerprints that are not collected again (neighborhood, record_hash).
+    ``unusable``: snapshot files that can't be restored, with the reason.
     """
 
     picks: DataFrame
     records: DataFrame
     seen: DataFrame
+    unusable: DataFrame
 
 
 def restore(files: DataFrame, saved_path: str | None = None) -> State:
@@ -50,17 +51,13 @@ def restore(files: DataFrame, saved_path: str | None = None) -> State:
     ``saved_path``. An object without stored fingerprints has seen nothing; a bare list has seen its
     records."""
     spark = files.sparkSession
-    parts = ["neighborhood", "file_name", "snapshot_ts", "snapshot_num"]
-    valid = S.usable(parse_snapshots(files)).select(*parts)
+    parsed = parsed_once(files)
+    picks = stored(newest_snapshots(parsed, saved_path), "picked-snapshots")
+    seen = S.snapshot_seen_set(parsed.join(picks, "file_name", "left_semi"))
     if saved_path:
-        valid = valid.unionByName(saved.saved_snapshots(spark, saved_path))
-    picks = stored(S.newest(valid), "picked-snapshots")
-    parsed = parse_snapshots(files.join(picks, "file_name", "left_semi"))
-    records, seen = S.restored_records(parsed), S.snapshot_seen_set(parsed)
-    if saved_path:
-        records = records.unionByName(saved.saved_records(spark, saved_path, picks))
         seen = seen.unionByName(saved.saved_hashes(spark, saved_path, picks)).distinct()
-    return State(picks, stored(records, "restored-records"), stored(seen, "restored-hashes"))
+    records = stored(restored_records(parsed, picks, saved_path), "restored-records")
+    return State(picks, records, stored(seen, "restored-hashes"), S.unusable(parsed))
 
 
 def new_deals(state: State, candidates: DataFrame) -> DataFrame:
@@ -124,7 +121,7 @@ def resume(files: DataFrame, candidates: DataFrame, out_dir: str, saved_path: st
     resumed_deals(state, fresh).write.parquet(f"{out_dir}/deals")
     deals = spark.read.parquet(f"{out_dir}/deals")
     resume_audit(state, candidates, fresh, deals).write.parquet(f"{out_dir}/audit")
-    bad_snapshot_files(files).write.parquet(f"{out_dir}/bad_snapshot_files")
+    state.unusable.write.parquet(f"{out_dir}/bad_snapshot_files")
     save_state(state, fresh, f"{out_dir}/snapshots")
     return deals.select(*RESUME_COLUMNS)
 
