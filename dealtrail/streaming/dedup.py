@@ -24,10 +24,13 @@ def distinct_fingerprints(deals: DataFrame) -> DataFrame:
 
 
 def run_stream_dedup(spark: SparkSession, source_dir: str, out_dir: str, glob: str | None = None,
-                     max_files_per_trigger: int = 1) -> DataFrame:
-    """Run the dedup stream over Parquet files in ``source_dir`` until caught up; return the result."""
+                     bytes_per_trigger: int = 4 << 30) -> DataFrame:
+    """Run the dedup stream over Parquet files in ``source_dir`` until caught up; return the result.
+
+    Every batch opens the whole state, so a batch takes files up to ``bytes_per_trigger``, however many they are.
+    """
     static = spark.read.option("pathGlobFilter", glob).parquet(source_dir) if glob else spark.read.parquet(source_dir)
-    reader = spark.readStream.schema(static.schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(static.schema).option("maxBytesPerTrigger", bytes_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     out = f"{out_dir.rstrip('/')}/fingerprints"
