@@ -5,6 +5,7 @@ import io
 import os
 from collections import Counter
 from datetime import datetime
+from threading import Barrier
 from urllib.parse import unquote
 
 from pyspark.sql import functions as F
@@ -92,6 +93,20 @@ def test_write_combined_reads_back_exactly(spark, sf01, tmp_path):
         assert m.rows_written == want.count()
 
 
+def test_write_combined_writes_folders_at_the_same_time(spark, tmp_path):
+    class Meeting(CsvFolder):
+        both = Barrier(2, timeout=60)
+
+        def write_dataset(self, *args):
+            self.both.wait()  # fails unless the other folder is being written too
+            return super().write_dataset(*args)
+
+    # Made-up files for the test.
+    files = spark.createDataFrame([(f"{x}/north.csv", "a,b\n1,2\n") for x in ("old", "new")], "file_path string, body string")
+    got = publish.write_combined(files, Meeting(spark, str(tmp_path))).collect()
+    assert sorted((r.folder, r.rows_written) for r in got) == [("new", 1), ("old", 1)]
+
+
 def test_snapshot_build_restores_rows(spark, sf01, tmp_path):
     store = read_table(spark, sf01, "deal_store")
     path = str(tmp_path / "s")
