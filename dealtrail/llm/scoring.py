@@ -144,9 +144,9 @@ def count_training(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            texts = [x.lower().split() for x in encoded(batch)]
+            texts = encoded(batch)
             for k in range(0, len(texts), 1000):
-                part = texts[k : k + 1000]
+                part = [x.lower().split() for x in texts[k : k + 1000]]  # words take several times the memory of a text
                 for word, keys in ((False, grams(part)[0]), (True, hashes([w for x in part for w in [*x, _END]]))):
                     key, n = np.unique(keys, return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), word)), pa.array(key.view(np.int64)), pa.array(n)], names=["word", "key", "n"])
@@ -232,9 +232,9 @@ def score_documents(docs: DataFrame, training: DataFrame, most_grams: int = 1 <<
         gram_keys, gram_scores, keys, logs = shared.value
         places, hashes, row = Places(gram_keys), WordHashes(), TaskContext.get().partitionId() << 40
         for batch in batches:
-            texts, ids = [x.lower().split() for x in encoded(batch)], batch.column(0).to_pylist()
+            texts, ids = encoded(batch), batch.column(0).to_pylist()
             for k in range(0, len(texts), 500):
-                part, out = texts[k : k + 500], []
+                part, out = [x.lower().split() for x in texts[k : k + 500]], []
                 g, starts = grams(part)
                 g = g.view(np.int64)
                 at, missing = places(g)
