@@ -90,11 +90,14 @@ def stream_page_prefix(page_stream: DataFrame, runs: DataFrame, row_pages: DataF
     page_num) that has rows, which is what a table means for a cell run. For an HTML run the page's HTML must
     hold the result table.
     """
-    with_rows = row_pages.select("run_id", "page_num").withColumn("_rows", F.lit(True))
-    table = F.when(F.col("storage") == "cells", F.coalesce("_rows", F.lit(False))).otherwise(has_main_table("html"))
+    # Every batch joins them again, and both grow with the collection: shuffled joins keep them from being
+    # copied whole to each machine. Page HTML is reduced to a flag first, so it is not shuffled.
+    with_rows = row_pages.select("run_id", "page_num").withColumn("_rows", F.lit(True)).hint("merge")
+    table = F.when(F.col("storage") == "cells", F.coalesce("_rows", F.lit(False))).otherwise(F.col("_html_table"))
     pages = (
-        page_stream.join(runs.select("run_id", "storage"), "run_id")
+        page_stream.select("run_id", "page_num", "load_ok", "has_next", "captured_at", has_main_table("html").alias("_html_table"))
         .join(with_rows, ["run_id", "page_num"], "left")
+        .join(runs.select("run_id", "storage").hint("merge"), "run_id")
         .select("run_id", "page_num", (F.col("load_ok") & table).alias("good"), "has_next", F.unix_micros("captured_at").alias("at"))
     )
     # Ship this module's state function by value, so executors need not have the package installed.

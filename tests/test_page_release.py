@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from dealtrail.streaming.pages import release_latency, run_page_prefix_stream
+from dealtrail.streaming.pages import release_latency, run_page_prefix_stream, stream_page_prefix
 
 PAGES = "neighborhood string, run_id bigint, page_num int, html string, load_ok boolean, has_next boolean, captured_at timestamp"
 
@@ -25,3 +25,18 @@ def test_pages_wait_for_earlier_ones_also_across_a_restart(spark, tmp_path):
     got = [tuple(r)[1:] for r in release_latency(released).selectExpr("unix_micros(trigger_start)", "arrived", "released", "waiting", "max_delay_s").orderBy(
         "unix_micros(trigger_start)").collect()]
     assert got == [(2, 2, 0, 0.0), (1, 0, 1, None), (1, 2, 0, 75 * 60.0)]
+
+
+def test_runs_and_their_pages_are_not_copied_to_every_machine(spark, tmp_path, capsys):
+    runs = spark.createDataFrame([(1, "cells"), (2, "html"), (3, "html")], "run_id bigint, storage string")
+    with_rows = spark.createDataFrame([(1, 1)], "run_id bigint, page_num int")
+    table, at = '<div class="mainTable"></div>', datetime(2025, 3, 1)
+    spark.createDataFrame([("a", run, page, html, True, True, at) for run, page, html in (
+        (1, 1, None), (1, 2, table), (2, 1, table), (3, 1, "<p></p>"), (4, 1, table))], PAGES).write.parquet(f"{tmp_path}/source")
+    released = stream_page_prefix(spark.readStream.schema(PAGES).parquet(f"{tmp_path}/source"), runs, with_rows)
+    query = released.writeStream.format("memory").queryName("released_pages").trigger(availableNow=True).start()
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert sorted((r.run_id, r.page_num) for r in spark.table("released_pages").collect()) == [(1, 1), (2, 1)]
