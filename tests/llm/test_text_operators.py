@@ -73,6 +73,14 @@ def test_an_id_with_several_texts_stands_for_several_documents(spark):
         [(1, 58, 1, True), (5, 59, 1, False), (5, 58, 5, True), (5, 58, 5, True), (9, 59, 5, False), (None, 2, None, True), (7, 0, 7, True)])
 
 
+def test_texts_are_cut_before_spaces_and_each_piece_is_looked_up_once():
+    texts = ["to be or not to be", "", "é be ɐ be", " to\n be"]
+    pieces, first = tokens.cut_at_borders(texts)
+    got = pieces.to_pylist()
+    assert [got[a:b] for a, b in zip(first, first[1:])] == [["to", " be", " or", " not", " to", " be"], [], ["é", " be", " ɐ be"], [" to\n be"]]
+    assert len(pieces.dictionary) == len(set(got)) == 8
+
+
 def test_caches_hold_a_bounded_number_of_bytes(tokenizer_dir):
     # Made-up texts without spaces are one word each.
     hashes, encoder = WordHashes(most=10_000), tokens.PieceEncoder(f"{tokenizer_dir}/byte_bpe_50k.json", most=10_000)
